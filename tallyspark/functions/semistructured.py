@@ -52,12 +52,15 @@ def _root_tag(text: str | None) -> str | None:
         return None
 
 
-@F.pandas_udf("string")
-def xml_root_tag(texts: pd.Series) -> pd.Series:
-    """Root element name of a well-formed XML document, NULL for anything else."""
+def _root_tags(texts: pd.Series) -> pd.Series:
     return texts.map(_root_tag)
 
 
+def xml_root_tag(text: Column) -> Column:
+    """Root element name of a well-formed XML document, NULL for anything else."""
+    return F.pandas_udf(_root_tags, "string")(text)
+
+
 def xml_is_document(text: Column, root: str) -> Column:
     """True when the text is well-formed XML with the single root element ``root``."""
     return F.coalesce(xml_root_tag(text) == F.lit(root), F.lit(False))
