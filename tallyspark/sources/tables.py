@@ -129,6 +129,11 @@ def conform(df: DataFrame, spec: str) -> DataFrame:
     return df.select(*cols)
 
 
+def ddl_fields(spec: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a DDL column list."""
+    return [tuple(p.strip().split(" ", 1)) for p in _split_ddl(spec)]
+
+
 def _split_ddl(spec: str) -> list[str]:
     parts, depth, cur = [], 0, []
     for ch in spec:
