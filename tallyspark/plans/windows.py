@@ -71,13 +71,22 @@ GROUP BY 1, 2, 3
 
 
 def subquery_running_total(spark: SparkSession, data_dir: str, from_year: int = 2023) -> DataFrame:
-    """The same year-to-date totals by a scalar subquery correlated on year and month."""
+    """The same year-to-date totals by a scalar subquery correlated on year and month.
+
+    Correlating on ``month <=`` would make Spark join every distinct month
+    to the month table (a cartesian product). The inner table is instead
+    each month fanned out to the months it counts towards, so the subquery
+    is correlated on equalities and decorrelates into an aggregate and an
+    equi-join.
+    """
     monthly = _month_totals(_dated_lines(spark, data_dir, dt.date(from_year, 1, 1)))
+    spread = expand_upto(monthly, "month", 12, "upto")
     out = spark.sql(
         "SELECT a.year, a.month, a.month_total, "
-        "(SELECT sum(b.month_total) FROM {m} b WHERE b.year = a.year AND b.month <= a.month) AS ytd_total "
+        "(SELECT sum(b.month_total) FROM {s} b WHERE b.year = a.year AND b.upto = a.month) AS ytd_total "
         "FROM {m} a",
         m=monthly,
+        s=spread,
     )
     return conform(out, RUNNING_COLUMNS)
 
