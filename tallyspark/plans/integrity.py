@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators.quality import column_violations, duplicate_keys, orphan_keys
+from tallyspark.operators.quality import column_violations, duplicate_keys
 from tallyspark.sources.tables import SCHEMAS, conform, ddl_fields, read_table
 
 KEYED_TABLES = [
@@ -121,14 +121,45 @@ REFERENCES = [
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per declared reference, non-NULL child values with no parent row and how many child rows hold them."""
-    frames = []
-    for child, fk, (parent, pk) in REFERENCES:
-        orphans = orphan_keys(
-            read_table(spark, data_dir, child).select(fk), fk, read_table(spark, data_dir, parent).select(pk), pk
-        )
-        frames.append(orphans.select(F.lit(f"{child}.{fk}").alias("reference"), "missing_value", "child_rows"))
-    return conform(_union(frames), "reference string, missing_value bigint, child_rows bigint")
+    """Per declared reference, non-NULL child values with no parent row and how many child rows hold them.
+
+    Each child table is read once: its reference columns are unpivoted into
+    (reference, parent, value) rows and counted per value (partially
+    aggregated, so a hot value costs one row per task). Each parent's keys
+    are read once, tagged with the parent's name, and one anti-join on
+    (parent, value) finds the missing ones.
+    """
+    by_child: dict[str, list[tuple[str, str]]] = {}
+    for child, fk, (parent, _) in REFERENCES:
+        by_child.setdefault(child, []).append((fk, parent))
+    counts = []
+    for child, refs in by_child.items():
+        df = read_table(spark, data_dir, child).select(*{fk for fk, _ in refs})
+        pairs = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f"{child}.{fk}").alias("reference"),
+                        F.lit(parent).alias("parent"),
+                        F.col(fk).cast("bigint").alias("missing_value"),
+                    )
+                    for fk, parent in refs
+                ]
+            )
+        ).alias("r")
+        refs_df = df.select(pairs).select("r.*").where(F.col("missing_value").isNotNull())
+        counts.append(refs_df.groupBy("reference", "parent", "missing_value").agg(F.count(F.lit(1)).alias("child_rows")))
+    parents = {parent: pk for _, _, (parent, pk) in REFERENCES}
+    keys = _union(
+        [
+            read_table(spark, data_dir, parent).select(
+                F.lit(parent).alias("parent"), F.col(pk).cast("bigint").alias("missing_value")
+            )
+            for parent, pk in parents.items()
+        ]
+    ).distinct()
+    out = _union(counts).join(keys, ["parent", "missing_value"], "left_anti")
+    return conform(out, "reference string, missing_value bigint, child_rows bigint")
 
 
 CHECK_FOREIGN_KEY_SQL = "\nUNION ALL\n".join(
