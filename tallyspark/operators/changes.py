@@ -30,6 +30,17 @@ def insert_by_columns(target: DataFrame, rows: DataFrame) -> DataFrame:
     return aligned.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
 
 
+def insert_with_identity(target: DataFrame, rows: DataFrame, id_col: str, order) -> DataFrame:
+    """``rows`` numbered with surrogate ids that continue after the target's largest id, in ``order``.
+
+    The numbering is distributed (see ``with_position``); only the current
+    maximum id travels to the driver.
+    """
+    top = target.agg(F.max(id_col)).first()[0] or 0
+    numbered = with_position(rows, list(order), "_pos")
+    return numbered.withColumn(id_col, (F.lit(top) + F.col("_pos")).cast("long")).drop("_pos")
+
+
 def delete_first_n(df: DataFrame, key: str, n: int) -> DataFrame:
     """``df`` without its first ``n`` rows in ``key`` order (``key`` unique)."""
     if n <= 0:
