@@ -147,6 +147,17 @@ def join_collated(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(out, "feed_id bigint, position int, item_name string, stock_item_id bigint, stock_item_name string")
 
 
+def xml_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct supplier feed as accepted or rejected, with the reason: a malformed
+    document, or an item named twice (names compared without case and trailing blanks)."""
+    feeds = feeds_once(spark, data_dir)
+    reasons = feed_quarantine(feeds, shred_feed_items(feeds))
+    out = feeds.join(reasons, "feed_id", "left").withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    )
+    return conform(out, "feed_id bigint, supplier_id int, file_name string, status string, reason string")
+
+
 # ------------------------------------------------------------------ catalog changes
 
 

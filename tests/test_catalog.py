@@ -202,3 +202,17 @@ def test_xml_export_round_trip(spark, data_root, folder):
     cols = back.columns
     want = spark.read.parquet(os.path.join(data_dir, "stock_items.parquet")).select(*cols)
     assert sorted(back.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_xml_validate_matches_python_parse(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    want = {}
+    for row, root in _feeds(data_dir):
+        if root is None:
+            want[row.feed_id] = ("rejected", "malformed")
+            continue
+        keys = [_key(n) for _, n, _ in _items(root)]
+        want[row.feed_id] = ("rejected", "duplicate_item") if len(keys) != len(set(keys)) else ("accepted", None)
+    got = {r.feed_id: (r.status, r.reason) for r in catalog.xml_validate(spark, data_dir).collect()}
+    assert got == want
