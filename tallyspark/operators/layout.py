@@ -46,7 +46,7 @@ def write_range_partitioned(df: DataFrame, col: str, boundaries: Sequence[dt.dat
     # is still spread over several tasks, and a retried task sees the same rows.
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
     laid = laid.repartitionByRange(F.col(col).asc_nulls_first(), spread)
-    laid.write.mode("overwrite").partitionBy("partition_no").parquet(path)
+    laid.write.partitionBy("partition_no").parquet(path)
 
 
 def read_range(
@@ -75,7 +75,7 @@ def write_clustered(df: DataFrame, cols: Sequence[str], path: str, partition_col
     """Write ``df`` range partitioned and sorted on ``cols`` so Parquet min/max statistics
     let a lookup on those columns skip most files and row groups."""
     laid = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    writer = laid.write.mode("overwrite")
+    writer = laid.write
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)

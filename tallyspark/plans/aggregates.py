@@ -271,7 +271,7 @@ def monthly_sales_mart_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the monthly sales mart, returning the written table."""
     path = out_dir or job_folder(spark, "monthly_sales_mart")
-    monthly_sales_mart_frame(spark, data_dir).write.mode("overwrite").parquet(path)
+    monthly_sales_mart_frame(spark, data_dir).write.parquet(path)
     return spark.read.schema(MONTHLY_SALES_MART_COLUMNS).parquet(path)
 
 

@@ -26,7 +26,7 @@ def order_bulk_load(
     export_delimited(orders, f"{path}/export", sep=sep)
     exported = orders.count()
     loaded = import_delimited(spark, f"{path}/export", schema, sep=sep)
-    loaded.write.mode("overwrite").parquet(f"{path}/orders")
+    loaded.write.parquet(f"{path}/orders")
     table = spark.read.schema(schema).parquet(f"{path}/orders")
     n = table.count()
     if n != exported:

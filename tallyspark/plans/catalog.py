@@ -189,7 +189,7 @@ def _new_rows(spark: SparkSession, inserts: DataFrame, catalog: DataFrame, order
 
 def _write_catalog(spark: SparkSession, catalog: DataFrame, job: str, out_dir: str | None) -> DataFrame:
     path = out_dir or job_folder(spark, job)
-    conform(catalog, CATALOG_COLUMNS).write.mode("overwrite").parquet(f"{path}/stock_items")
+    conform(catalog, CATALOG_COLUMNS).write.parquet(f"{path}/stock_items")
     return spark.read.schema(CATALOG_COLUMNS).parquet(f"{path}/stock_items")
 
 
@@ -219,7 +219,7 @@ def item_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     feeds = feeds_once(spark, data_dir)
     items = shred_feed_items(feeds)
     quarantine = feed_quarantine(feeds, items)
-    quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+    quarantine.write.parquet(f"{path}/quarantine")
     held = spark.read.parquet(f"{path}/quarantine").select("feed_id")
     applied = items.join(held, "feed_id", "left_anti").withColumn("k", name_key(F.col("item_name")))
     order = ["received_at", "feed_id", "position"]

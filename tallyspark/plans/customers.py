@@ -20,7 +20,7 @@ def insert_select(spark: SparkSession, data_dir: str, year: int = 2024, out_dir:
     by column list; columns not listed stay NULL."""
     path = out_dir or job_folder(spark, "insert_select")
     tc = read_table(spark, data_dir, "trade_customers")
-    empty_copy(tc, COPY_COLUMNS).write.mode("overwrite").parquet(path)
+    empty_copy(tc, COPY_COLUMNS).write.parquet(path)
     target = spark.read.schema(COPY_SCHEMA).parquet(path)
     opened = tc.where(F.col("account_opened_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
     rows = opened.select("customer_id", "customer_name", "phone_number")
@@ -38,7 +38,7 @@ def delete_top_n(spark: SparkSession, data_dir: str, n: int = 1, out_dir: str |
     """Delete the ``n`` customers with the lowest ids, write the next table and return what remains."""
     path = out_dir or job_folder(spark, "delete_top_n")
     tc = read_table(spark, data_dir, "trade_customers")
-    delete_first_n(tc, "customer_id", n).write.mode("overwrite").parquet(path)
+    delete_first_n(tc, "customer_id", n).write.parquet(path)
     remaining = spark.read.schema(SCHEMAS["trade_customers"]).parquet(path)
     return conform(remaining, "customer_id bigint, customer_name string")
 
@@ -56,8 +56,8 @@ def update_with_output(spark: SparkSession, data_dir: str, out_dir: str | None =
     name = F.col("customer_name")
     stray = name.startswith(" ") | name.endswith(" ")
     next_tc, changes = update(tc, "customer_id", stray, {"customer_name": F.trim(name)})
-    next_tc.write.mode("overwrite").parquet(f"{path}/trade_customers")
-    changes.write.mode("overwrite").parquet(f"{path}/changes")
+    next_tc.write.parquet(f"{path}/trade_customers")
+    changes.write.parquet(f"{path}/changes")
     out = spark.read.parquet(f"{path}/changes").select(
         "customer_id", F.col("old_customer_name").alias("old_name"), F.col("new_customer_name").alias("new_name")
     )

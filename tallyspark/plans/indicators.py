@@ -97,9 +97,9 @@ def indicator_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     path = out_dir or job_folder(spark, "indicator_load")
     checked_lines(spark, data_dir).where(F.col("reason").isNotNull()).select(
         "submission_line_id", "reason"
-    ).write.mode("overwrite").parquet(f"{path}/rejected")
+    ).write.parquet(f"{path}/rejected")
     facts = indicator_facts(spark, data_dir)
-    facts.write.mode("overwrite").partitionBy("periodicity").parquet(f"{path}/facts")
+    facts.write.partitionBy("periodicity").parquet(f"{path}/facts")
     back = spark.read.parquet(f"{path}/facts")
     return conform(back, FACT_COLUMNS)
 
@@ -250,7 +250,7 @@ def indicator_notes_consolidate(spark: SparkSession, data_dir: str, out_dir: str
         ["submitted_at", "submission_line_id"],
         ["value_text", "taxpayer_number", "short_name"],
     ).withColumnRenamed("value_text", "note_text")
-    conform(latest, NOTES_COLUMNS).write.mode("overwrite").parquet(path)
+    conform(latest, NOTES_COLUMNS).write.parquet(path)
     return conform(spark.read.schema(NOTES_COLUMNS).parquet(path), NOTES_COLUMNS)
 
 

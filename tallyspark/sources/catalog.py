@@ -17,26 +17,34 @@ from pyspark.sql.types import StructType
 
 
 def create_table(spark: SparkSession, name: str, schema: str | StructType, path: str, database: str | None = None) -> str:
-    """Drop ``name`` if present and register an empty typed Parquet table at ``path``.
+    """Replace the catalog entry ``name`` with an empty typed Parquet table at the new ``path``.
 
-    Returns the qualified table name. Constraints are not enforced by
-    Parquet; the integrity checks report their violations instead.
+    An existing entry is dropped only when it is an external table, so only
+    its catalog entry goes and its files stay; a managed table of that name
+    is an error. ``path`` must not exist yet. Returns the qualified name.
+    Constraints are not enforced by Parquet; the integrity checks report
+    their violations instead.
     """
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        qualified = f"{database}.{name}"
         name = f"`{database}`.`{name}`"
     else:
+        qualified = name
         name = f"`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(qualified):
+        if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} is a managed table; drop it explicitly before replacing it")
+        spark.sql(f"DROP TABLE {name}")
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    spark.createDataFrame([], struct).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([], struct).write.parquet(path)
     spark.catalog.createTable(name.replace("`", ""), path=path, source="parquet", schema=struct)
     return name
 
 
 def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
     """Materialize a query as a new table at ``path`` and return it read back."""
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    df.write.option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

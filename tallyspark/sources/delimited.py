@@ -38,7 +38,7 @@ def _options(sep: str, encoding: str) -> dict[str, str]:
 
 def export_delimited(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-16LE") -> None:
     """Write ``df`` as headerless delimited text files, one line per row."""
-    df.write.mode("overwrite").options(**_options(sep, encoding)).csv(path)
+    df.write.options(**_options(sep, encoding)).csv(path)
 
 
 def import_delimited(

@@ -10,7 +10,7 @@ def write_xml_documents(df: DataFrame, path: str, root: str, row: str) -> None:
 
     Column names become child elements, structs nest, NULL values omit their element.
     """
-    df.write.mode("overwrite").options(rootTag=root, rowTag=row).xml(path)
+    df.write.options(rootTag=root, rowTag=row).xml(path)
 
 
 def read_xml_rows(spark: SparkSession, path: str, row: str, schema: str) -> DataFrame:

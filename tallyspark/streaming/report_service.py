@@ -8,21 +8,27 @@ a restart, is still dropped. Each micro-batch is answered in one set-based
 pass (``foreachBatch``): rejected requests are quarantined with their
 reason; accepted ones are counted against a per-customer, per-day order
 table by an equi-join on the customer with a date-range filter, so a busy
-customer adds at most one row per calendar day to the join. A batch writes
-to a folder named after its batch id with overwrite, so a replayed batch
-replaces its own output: replies are stored exactly once.
+customer adds at most one row per calendar day to the join.
+
+Exactly once without deleting anything: every attempt at a batch writes to
+its own folder and, once its writes have completed, records a commit row.
+A batch replayed after a failure writes a new attempt; readers keep, per
+batch, the first committed attempt only (a replay computes the same rows).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.semistructured import to_xml_document
+from tallyspark.operators.joins import bounded
 from tallyspark.operators.ordering import with_position
 from tallyspark.plans.requests import REQUEST_TYPE, check_requests
-from tallyspark.sources.tables import SCHEMAS, conform, read_table
+from tallyspark.sources.tables import SCHEMAS, conform, ddl_fields, read_table
 from tallyspark.sources.workspace import job_folder
 
 REPLY_COLUMNS = (
@@ -43,12 +49,12 @@ def reply_document(customer_id, count) -> F.Column:
 
 
 def answer_batch(batch: DataFrame, batch_id: int, customers: DataFrame, daily: DataFrame, out: str) -> None:
-    """Answer one micro-batch of de-duplicated messages; idempotent per batch id."""
+    """Answer one micro-batch of de-duplicated messages into a new attempt folder, then commit it."""
+    attempt = f"a{uuid.uuid4().hex}"
+    where = f"batch_id={batch_id}/attempt={attempt}"
     requests = batch.where(F.col("message_type") == REQUEST_TYPE)
     checked = check_requests(requests, customers)
-    checked.where(F.col("reason").isNotNull()).select("message_id", "reason").write.mode("overwrite").parquet(
-        f"{out}/rejected/batch_id={batch_id}"
-    )
+    checked.where(F.col("reason").isNotNull()).select("message_id", "reason").write.parquet(f"{out}/rejected/{where}")
     accepted = checked.where(F.col("reason").isNull()).select("message_id", "customer_id", "begin_date", "end_date")
     hits = (
         accepted.join(daily, "customer_id")
@@ -62,7 +68,10 @@ def answer_batch(batch: DataFrame, batch_id: int, customers: DataFrame, daily: D
     replies = replies.withColumn("reply", reply_document(F.col("customer_id"), F.col("order_count")))
     numbered = with_position(replies, [F.col("message_id")], "_n")
     numbered = numbered.withColumn("report_id", F.lit(batch_id * _IDS_PER_BATCH) + F.col("_n"))
-    conform(numbered, REPLY_COLUMNS).write.mode("overwrite").parquet(f"{out}/replies/batch_id={batch_id}")
+    conform(numbered, REPLY_COLUMNS).write.parquet(f"{out}/replies/{where}")
+    batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").coalesce(1).write.parquet(
+        f"{out}/commits/{where}"
+    )
 
 
 def run_report_service(
@@ -78,8 +87,8 @@ def run_report_service(
     Calling it again with the same ``out`` resumes from the checkpoint: only
     new files are read, and no reply is lost or repeated.
     """
-    daily_path = f"{out}/daily_orders"
-    daily_orders(orders).write.mode("overwrite").parquet(daily_path)
+    daily_path = f"{out}/daily_orders/run={uuid.uuid4().hex}"
+    daily_orders(orders).write.parquet(daily_path)
     daily = spark.read.parquet(daily_path)
     reader = spark.readStream.schema(SCHEMAS["report_requests"])
     if file_filter:
@@ -96,10 +105,16 @@ def run_report_service(
 
 
 def stored_replies(spark: SparkSession, out: str) -> DataFrame:
+    """All replies stored under ``out``: per batch, those of its first committed attempt."""
     try:
-        return spark.read.schema(REPLY_COLUMNS).parquet(f"{out}/replies")
-    except AnalysisException:  # no batch has stored a reply yet
+        commits = spark.read.schema("batch_id bigint, attempt string").parquet(f"{out}/commits")
+        replies = spark.read.schema(f"{REPLY_COLUMNS}, batch_id bigint, attempt string").parquet(f"{out}/replies")
+    except AnalysisException:  # no batch has been committed yet
         return spark.createDataFrame([], REPLY_COLUMNS)
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return replies.join(bounded(chosen), ["batch_id", "attempt"], "left_semi").select(
+        *[c for c, _ in ddl_fields(REPLY_COLUMNS)]
+    )
 
 
 def report_request_service(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -141,3 +141,17 @@ def test_delimited_keeps_awkward_values(spark, tmp_path):
         path = str(tmp_path / f"x{len(sep)}")
         export_delimited(df, path, sep=sep)
         assert sorted(import_delimited(spark, path, schema, sep=sep).collect()) == sorted(df.collect())
+
+
+def test_replayed_batch_is_stored_once(spark, data_root, tmp_path):
+    from tallyspark.streaming.report_service import answer_batch, daily_orders, stored_replies
+
+    data_dir = os.path.join(data_root, "odd")
+    batch = spark.read.parquet(os.path.join(data_dir, "report_requests.parquet")).dropDuplicates(["message_id"])
+    customers = spark.read.parquet(os.path.join(data_dir, "trade_customers.parquet"))
+    daily = daily_orders(spark.read.parquet(os.path.join(data_dir, "sales_orders.parquet")))
+    out = str(tmp_path / "service")
+    answer_batch(batch, 0, customers, daily, out)
+    first = sorted(stored_replies(spark, out).collect())
+    answer_batch(batch, 0, customers, daily, out)
+    assert sorted(stored_replies(spark, out).collect()) == first
