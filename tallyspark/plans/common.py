@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyspark.sources.tables import once, read_table
 
 
-def order_lines_once(spark: SparkSession, data_dir: str, *cluster_by: str) -> DataFrame:
+def order_lines_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with redelivered copies removed (one row per order_line_id)."""
-    return once(read_table(spark, data_dir, "order_lines"), "order_line_id", *cluster_by)
+    return once(read_table(spark, data_dir, "order_lines"), "order_line_id")
 
 
 def invoice_line_totals(lines: DataFrame) -> DataFrame:

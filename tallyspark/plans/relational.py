@@ -156,7 +156,7 @@ SELECT DISTINCT o.customer_id, l.stock_item_id FROM sales_orders o JOIN order_li
 
 def join_inner_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order line with its order header and customer."""
-    lines = order_lines_once(spark, data_dir, "order_id").select(
+    lines = order_lines_once(spark, data_dir).select(
         "order_id", "order_line_id", "stock_item_id", "quantity", "unit_price"
     )
     so = read_table(spark, data_dir, "sales_orders").select("order_id", "order_date", "customer_id")
@@ -393,7 +393,7 @@ FROM invoices i
 
 def customer_lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Σ unit_price × quantity of each customer's order lines (NULL prices skipped)."""
-    lines = order_lines_once(spark, data_dir, "order_id").where(F.col("unit_price").isNotNull())
+    lines = order_lines_once(spark, data_dir).where(F.col("unit_price").isNotNull())
     per_order = lines.groupBy("order_id").agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("value"))
     so = read_table(spark, data_dir, "sales_orders").select("order_id", "customer_id")
     return per_order.join(so, "order_id").groupBy("customer_id").agg(F.sum("value").alias("lifetime_spend"))
@@ -429,7 +429,7 @@ def large_invoice_report(spark: SparkSession, data_dir: str, limit: float = 27_0
     big = inv.join(totals.where(F.col("invoice_total") > F.lit(limit)), "invoice_id")
     so = read_table(spark, data_dir, "sales_orders").where(F.col("picking_completed_when").isNotNull()).select("order_id")
     picked_orders = so.join(big.select("order_id"), "order_id", "left_semi")
-    ol = order_lines_once(spark, data_dir, "order_id").where(F.col("unit_price").isNotNull())
+    ol = order_lines_once(spark, data_dir).where(F.col("unit_price").isNotNull())
     picked = (
         ol.join(picked_orders, "order_id", "left_semi")
         .groupBy("order_id")
@@ -493,7 +493,7 @@ def customer_item_report(
         .groupBy("order_id", "customer_id")
         .agg(F.sum("n_txn").alias("weight"))
     )
-    lines = order_lines_once(spark, data_dir, "order_id").join(bounded(items), "stock_item_id", "left_semi")
+    lines = order_lines_once(spark, data_dir).join(bounded(items), "stock_item_id", "left_semi")
     out = (
         lines.join(weights, "order_id")
         .groupBy("customer_id", "stock_item_id")

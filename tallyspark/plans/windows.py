@@ -132,7 +132,7 @@ FROM invoices i JOIN invoice_lines l USING (invoice_id) WHERE i.invoice_date >=
 def win_same_month_cumulative(spark: SparkSession, data_dir: str, from_year: int = 2023) -> DataFrame:
     """On each order line, its calendar month's value accumulated across years up to its own year."""
     so = read_table(spark, data_dir, "sales_orders").where(F.col("order_date") >= F.lit(dt.date(from_year, 1, 1)))
-    lines = order_lines_once(spark, data_dir, "order_id").select("order_line_id", "order_id", "unit_price", "quantity")
+    lines = order_lines_once(spark, data_dir).select("order_line_id", "order_id", "unit_price", "quantity")
     lines = lines.join(so.select("order_id", "order_date"), "order_id").select(
         "order_line_id",
         F.year("order_date").alias("year"),

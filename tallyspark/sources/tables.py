@@ -106,17 +106,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def once(df: DataFrame, key: str, *cluster_by: str) -> DataFrame:
+def once(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key`` of a table whose repeated keys are identical copies.
 
-    ``cluster_by`` names a coarser column the caller is about to join or
-    group on (for order lines: ``order_id``). The rows are then hash
-    partitioned on it once, and the de-duplication runs inside those
-    partitions, so the later join reuses the partitioning instead of
-    shuffling the largest table a second time.
+    A de-duplicating aggregate on the key: each map task first drops its
+    own copies (partial aggregation), so even a row copied a great many
+    times costs one row per task in the shuffle, and the shuffle is hashed
+    on the near-unique key rather than on a coarser column a few values of
+    which could hold most rows.
     """
-    if cluster_by:
-        return df.repartition(*cluster_by).dropDuplicates([*cluster_by, key])
     return df.dropDuplicates([key])
 
 
