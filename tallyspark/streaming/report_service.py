@@ -6,9 +6,12 @@ are dropped by a streaming de-duplication on ``message_id`` whose state
 lives in the checkpoint, so a copy arriving in a later micro-batch, or after
 a restart, is still dropped. Each micro-batch is answered in one set-based
 pass (``foreachBatch``): rejected requests are quarantined with their
-reason; accepted ones are counted against a per-customer, per-day order
-table by an equi-join on the customer with a date-range filter, so a busy
-customer adds at most one row per calendar day to the join.
+reason; accepted ones are counted against order calendars written once per
+run: orders per customer and day, and per customer and month. A request's
+range splits into its first and last month, counted from the daily table by
+an equi-join on (customer, month), and the whole months between, counted
+from the monthly table: each request meets at most two months of days and
+one row per month of its customer, whatever the customer's volume.
 
 Exactly once without deleting anything: every attempt at a batch writes to
 its own folder and, once its writes have completed, records a commit row.
@@ -39,8 +42,40 @@ _IDS_PER_BATCH = 1_000_000_000
 
 
 def daily_orders(orders: DataFrame) -> DataFrame:
-    """Orders per customer and day: the table requests are counted against."""
-    return orders.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    """Orders per customer and day, with the day's month."""
+    return (
+        orders.groupBy("customer_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("month", F.trunc("order_date", "month"))
+    )
+
+
+def monthly_orders(daily: DataFrame) -> DataFrame:
+    """Orders per customer and month."""
+    return daily.groupBy("customer_id", "month").agg(F.sum("n").alias("n"))
+
+
+def count_orders(requests: DataFrame, daily: DataFrame, monthly: DataFrame) -> DataFrame:
+    """(message_id, order_count): orders of the request's customer dated begin_date..end_date."""
+    first = F.trunc("begin_date", "month")
+    last = F.trunc("end_date", "month")
+    edges = requests.select(
+        "message_id", "customer_id", "begin_date", "end_date", F.explode(F.array_distinct(F.array(first, last))).alias("month")
+    )
+    edge_counts = (
+        edges.join(daily, ["customer_id", "month"])
+        .where(F.col("order_date").between(F.col("begin_date"), F.col("end_date")))
+        .groupBy("message_id")
+        .agg(F.sum("n").alias("n"))
+    )
+    spans = requests.select("message_id", "customer_id", first.alias("first"), last.alias("last"))
+    middle_counts = (
+        spans.join(monthly, "customer_id")
+        .where((F.col("month") > F.col("first")) & (F.col("month") < F.col("last")))
+        .groupBy("message_id")
+        .agg(F.sum("n").alias("n"))
+    )
+    return edge_counts.unionByName(middle_counts).groupBy("message_id").agg(F.sum("n").alias("order_count"))
 
 
 def reply_document(customer_id, count) -> F.Column:
@@ -48,7 +83,9 @@ def reply_document(customer_id, count) -> F.Column:
     return to_xml_document(F.struct(element.alias("Sales.Customers")), "Report")
 
 
-def answer_batch(batch: DataFrame, batch_id: int, customers: DataFrame, daily: DataFrame, out: str) -> None:
+def answer_batch(
+    batch: DataFrame, batch_id: int, customers: DataFrame, daily: DataFrame, monthly: DataFrame, out: str
+) -> None:
     """Answer one micro-batch of de-duplicated messages into a new attempt folder, then commit it."""
     attempt = f"a{uuid.uuid4().hex}"
     where = f"batch_id={batch_id}/attempt={attempt}"
@@ -56,12 +93,7 @@ def answer_batch(batch: DataFrame, batch_id: int, customers: DataFrame, daily: D
     checked = check_requests(requests, customers)
     checked.where(F.col("reason").isNotNull()).select("message_id", "reason").write.parquet(f"{out}/rejected/{where}")
     accepted = checked.where(F.col("reason").isNull()).select("message_id", "customer_id", "begin_date", "end_date")
-    hits = (
-        accepted.join(daily, "customer_id")
-        .where(F.col("order_date").between(F.col("begin_date"), F.col("end_date")))
-        .groupBy("message_id")
-        .agg(F.sum("n").alias("order_count"))
-    )
+    hits = count_orders(accepted, daily, monthly)
     replies = accepted.join(hits, "message_id", "left").withColumn(
         "order_count", F.coalesce(F.col("order_count"), F.lit(0)).cast("long")
     )
@@ -87,15 +119,17 @@ def run_report_service(
     Calling it again with the same ``out`` resumes from the checkpoint: only
     new files are read, and no reply is lost or repeated.
     """
-    daily_path = f"{out}/daily_orders/run={uuid.uuid4().hex}"
-    daily_orders(orders).write.parquet(daily_path)
-    daily = spark.read.parquet(daily_path)
+    run = uuid.uuid4().hex
+    daily_orders(orders).write.parquet(f"{out}/daily_orders/run={run}")
+    daily = spark.read.parquet(f"{out}/daily_orders/run={run}")
+    monthly_orders(daily).write.parquet(f"{out}/monthly_orders/run={run}")
+    monthly = spark.read.parquet(f"{out}/monthly_orders/run={run}")
     reader = spark.readStream.schema(SCHEMAS["report_requests"])
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     stream = reader.parquet(source).dropDuplicates(["message_id"])
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: answer_batch(df, bid, customers, daily, out))
+        stream.writeStream.foreachBatch(lambda df, bid: answer_batch(df, bid, customers, daily, monthly, out))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()

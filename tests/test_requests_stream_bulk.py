@@ -144,14 +144,15 @@ def test_delimited_keeps_awkward_values(spark, tmp_path):
 
 
 def test_replayed_batch_is_stored_once(spark, data_root, tmp_path):
-    from tallyspark.streaming.report_service import answer_batch, daily_orders, stored_replies
+    from tallyspark.streaming.report_service import answer_batch, daily_orders, monthly_orders, stored_replies
 
     data_dir = os.path.join(data_root, "odd")
     batch = spark.read.parquet(os.path.join(data_dir, "report_requests.parquet")).dropDuplicates(["message_id"])
     customers = spark.read.parquet(os.path.join(data_dir, "trade_customers.parquet"))
     daily = daily_orders(spark.read.parquet(os.path.join(data_dir, "sales_orders.parquet")))
+    monthly = monthly_orders(daily)
     out = str(tmp_path / "service")
-    answer_batch(batch, 0, customers, daily, out)
+    answer_batch(batch, 0, customers, daily, monthly, out)
     first = sorted(stored_replies(spark, out).collect())
-    answer_batch(batch, 0, customers, daily, out)
+    answer_batch(batch, 0, customers, daily, monthly, out)
     assert sorted(stored_replies(spark, out).collect()) == first
