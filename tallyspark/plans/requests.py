@@ -14,35 +14,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import parse_date_text
-from tallyspark.functions.semistructured import to_xml_document, xml_attr, xml_is_document
+from tallyspark.functions.semistructured import to_xml_document, xml_is_document
 from tallyspark.operators.joins import bounded
 from tallyspark.sources.tables import conform, once, read_table
 from tallyspark.sources.workspace import job_folder
 
 REQUEST_TYPE = "//reports/RequestMessage"
 ROOT = "RequestMessage"
-ELEMENT = "/RequestMessage/Sales.Customers"
+
+
+# The request element, read with its attributes; several elements keep document order.
+REQUEST_ELEMENTS = "`Sales.Customers` array<struct<_CustomerID: string, _BeginDate: string, _EndDate: string>>"
 
 
 def parse_requests(messages: DataFrame) -> DataFrame:
     """Add well-formedness, the raw attribute texts and their typed values to request messages.
 
-    XPath runs only on bodies already known to be well-formed XML.
+    Bodies already known to be well-formed are parsed once by ``from_xml``;
+    the first ``Sales.Customers`` element in document order supplies the
+    attributes, absent attributes giving NULL and empty ones ''.
     """
     body = F.col("body")
     flagged = messages.withColumn(
         "well_formed", F.when(F.col("message_type") == REQUEST_TYPE, xml_is_document(body, ROOT)).otherwise(False)
     )
-
-    def when_ok(c: Column) -> Column:
-        return F.when(F.col("well_formed"), c)
-
+    elements = F.when(
+        F.col("well_formed"), F.from_xml(body, REQUEST_ELEMENTS, {"ignoreSurroundingSpaces": "false"})
+    )["Sales.Customers"]
+    first = F.try_element_at(elements, F.lit(1))
     parsed = flagged.withColumns(
         {
-            "has_element": F.coalesce(when_ok(F.xpath_boolean(body, F.lit(ELEMENT))), F.lit(False)),
-            "customer_text": when_ok(xml_attr(body, ELEMENT, "CustomerID")),
-            "begin_text": when_ok(xml_attr(body, ELEMENT, "BeginDate")),
-            "end_text": when_ok(xml_attr(body, ELEMENT, "EndDate")),
+            "has_element": F.coalesce(F.size(elements) > 0, F.lit(False)),
+            "customer_text": first["_CustomerID"],
+            "begin_text": first["_BeginDate"],
+            "end_text": first["_EndDate"],
         }
     )
     cust = F.col("customer_text")
