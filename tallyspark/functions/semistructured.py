@@ -11,13 +11,19 @@ parser, and every XPath read sits behind that check.
 
 from __future__ import annotations
 
+import sys
+
 import xml.etree.ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Python workers receive this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 # ---------------------------------------------------------------- JSON
 

@@ -187,6 +187,13 @@ def _new_rows(spark: SparkSession, inserts: DataFrame, catalog: DataFrame, order
     return numbered.select(*cols)
 
 
+def _materialized(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table once and read it back: later branches reuse it, and a
+    lost executor recomputes from the written files rather than from the XML."""
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _write_catalog(spark: SparkSession, catalog: DataFrame, job: str, out_dir: str | None) -> DataFrame:
     path = out_dir or job_folder(spark, job)
     conform(catalog, CATALOG_COLUMNS).write.parquet(f"{path}/stock_items")
@@ -216,8 +223,8 @@ def item_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     min) and gets an id above every existing one.
     """
     path = out_dir or job_folder(spark, "item_feed_upsert")
-    feeds = feeds_once(spark, data_dir)
-    items = shred_feed_items(feeds)
+    feeds = _materialized(spark, feeds_once(spark, data_dir).drop("xml_text", "file_name"), f"{path}/feeds")
+    items = _materialized(spark, shred_feed_items(feeds_once(spark, data_dir)), f"{path}/feed_items")
     quarantine = feed_quarantine(feeds, items)
     quarantine.write.parquet(f"{path}/quarantine")
     held = spark.read.parquet(f"{path}/quarantine").select("feed_id")
@@ -251,20 +258,25 @@ def supplier_catalog_full_sync(spark: SparkSession, data_dir: str, out_dir: str
     supplier has a full feed that does not list it is deleted when that
     supplier's turn comes.
     """
+    path = out_dir or job_folder(spark, "supplier_catalog_full_sync")
     feeds = feeds_once(spark, data_dir).where(F.col("feed_kind") == "full")
-    items = shred_feed_items(feeds)
-    latest = latest_per_key(
-        items.select("feed_supplier_id", "received_at", "feed_id").distinct(),
-        ["feed_supplier_id"],
-        ["received_at", "feed_id"],
-        [],
-    ).select("feed_id")
-    chosen = items.join(latest, "feed_id", "left_semi").withColumn("k", name_key(F.col("item_name")))
+    # The latest well-formed full feed per supplier, even one listing no item (it empties the range).
+    latest = _materialized(
+        spark,
+        latest_per_key(
+            feeds.where(F.col("well_formed")).select("supplier_id", "received_at", "feed_id"),
+            ["supplier_id"],
+            ["received_at", "feed_id"],
+            [],
+        ),
+        f"{path}/latest_full_feeds",
+    )
+    items = shred_feed_items(feeds.join(latest.select("feed_id"), "feed_id", "left_semi"))
+    chosen = items.withColumn("k", name_key(F.col("item_name")))
     chosen = latest_per_key(chosen, ["feed_supplier_id", "k"], ["position"], ["item_name", *ITEM_VALUES])
-    full_suppliers = latest.join(items.select("feed_id", "feed_supplier_id").distinct(), "feed_id")
-    if not has_at_most(full_suppliers, 100_000):
+    if not has_at_most(latest, 100_000):
         raise ValueError("too many suppliers with a full feed to fold per name")
-    fs = sorted(r.feed_supplier_id for r in full_suppliers.collect() if r.feed_supplier_id is not None)
+    fs = sorted(r.supplier_id for r in latest.select("supplier_id").collect() if r.supplier_id is not None)
 
     events = chosen.groupBy("k").agg(
         F.sort_array(
@@ -327,7 +339,7 @@ def supplier_catalog_full_sync(spark: SparkSession, data_dir: str, out_dir: str
         F.col("st.name").alias("new_name"), "st.ins_s", "st.ins_pos", *[F.col(f"st.{c}").alias(c) for c in ITEM_VALUES]
     )
     new_rows = _new_rows(spark, inserts, catalog, [F.col("ins_s"), F.col("ins_pos"), F.col("new_name")])
-    return _write_catalog(spark, kept.unionByName(new_rows), "supplier_catalog_full_sync", out_dir)
+    return _write_catalog(spark, kept.unionByName(new_rows), "supplier_catalog_full_sync", path)
 
 
 # ------------------------------------------------------------------ export

@@ -8,6 +8,9 @@ fast path) and as a Python table function applied laterally.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ from tallyspark.operators.joins import bounded
 from tallyspark.operators.ordering import top_n_per_group
 from tallyspark.sources.tables import conform, read_table
 
+# Python workers receive this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def customer_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Σ quantity × unit_price of every customer's invoice lines, per customer."""
