@@ -216,3 +216,26 @@ def test_xml_validate_matches_python_parse(spark, data_root, folder):
         want[row.feed_id] = ("rejected", "duplicate_item") if len(keys) != len(set(keys)) else ("accepted", None)
     got = {r.feed_id: (r.status, r.reason) for r in catalog.xml_validate(spark, data_dir).collect()}
     assert got == want
+
+
+def test_empty_full_feed_empties_the_supplier(spark, data_root, tmp_path):
+    import datetime as dt
+    import shutil
+
+    source = os.path.join(data_root, "sf0.001")
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    shutil.copy(os.path.join(source, "stock_items.parquet"), folder / "stock_items.parquet")
+    catalog_rows = pd.read_parquet(folder / "stock_items.parquet")
+    supplier = int(catalog_rows.supplier_id.mode()[0])
+    # A made-up full feed listing no item for one supplier.
+    feeds = spark.createDataFrame(
+        [(1, supplier, "full", dt.datetime(2024, 1, 1), "empty.xml", "<StockItems></StockItems>")],
+        "feed_id bigint, supplier_id int, feed_kind string, received_at timestamp_ntz, file_name string, xml_text string",
+    )
+    feeds.coalesce(1).write.parquet(str(tmp_path / "feeds"))
+    part = next(p for p in os.listdir(tmp_path / "feeds") if p.endswith(".parquet"))
+    shutil.copy(tmp_path / "feeds" / part, folder / "item_feeds.parquet")
+    got = catalog.supplier_catalog_full_sync(spark, str(folder)).collect()
+    assert len(got) == int((catalog_rows.supplier_id != supplier).sum())
+    assert all(r.supplier_id != supplier for r in got)
