@@ -239,3 +239,20 @@ def test_empty_full_feed_empties_the_supplier(spark, data_root, tmp_path):
     got = catalog.supplier_catalog_full_sync(spark, str(folder)).collect()
     assert len(got) == int((catalog_rows.supplier_id != supplier).sum())
     assert all(r.supplier_id != supplier for r in got)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_join_collated_matches_python(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    by_key = {}
+    for r in _catalog(data_dir):
+        by_key.setdefault(_key(r["stock_item_name"]), []).append((r["stock_item_id"], r["stock_item_name"]))
+    want = set()
+    for row, root in _feeds(data_dir):
+        if root is None:
+            continue
+        for pos, name, _ in _items(root):
+            for sid, sname in by_key.get(_key(name), []):
+                want.add((row.feed_id, pos, name, sid, sname))
+    got = {tuple(r) for r in catalog.join_collated(spark, data_dir).collect()}
+    assert got == want

@@ -156,3 +156,24 @@ def test_replayed_batch_is_stored_once(spark, data_root, tmp_path):
     first = sorted(stored_replies(spark, out).collect())
     answer_batch(batch, 0, customers, daily, monthly, out)
     assert sorted(stored_replies(spark, out).collect()) == first
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_date_parse_matches_python(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    msgs = pd.read_parquet(os.path.join(data_dir, "report_requests.parquet")).drop_duplicates("message_id")
+    want = {}
+    for m in msgs.itertuples():
+        if m.message_type != requests.REQUEST_TYPE or m.body is None:
+            continue
+        try:
+            root = ET.fromstring(m.body)
+        except ET.ParseError:
+            continue
+        el = root.find("Sales.Customers") if root.tag == "RequestMessage" else None
+        if el is None:
+            continue
+        b, e = el.get("BeginDate"), el.get("EndDate")
+        want[m.message_id] = (b, _date(b), e, _date(e))
+    got = {r.message_id: (r.begin_text, r.begin_date, r.end_text, r.end_date) for r in requests.date_parse(spark, data_dir).collect()}
+    assert got == want
