@@ -113,11 +113,18 @@ def run_report_service(
     orders: DataFrame,
     out: str,
     file_filter: str | None = None,
+    redelivery_horizon: str | None = None,
 ) -> DataFrame:
     """Process every request available under ``source`` and return all replies stored in ``out``.
 
     Calling it again with the same ``out`` resumes from the checkpoint: only
     new files are read, and no reply is lost or repeated.
+
+    By default every message id ever seen stays in the de-duplication
+    state. With ``redelivery_horizon`` (e.g. ``"7 days"``) copies are only
+    matched within that span of ``enqueued_at`` and older state is
+    dropped: the state stays bounded, at the price of dropping a message
+    enqueued more than the horizon behind the newest one seen.
     """
     run = uuid.uuid4().hex
     daily_orders(orders).write.parquet(f"{out}/daily_orders/run={run}")
@@ -127,7 +134,17 @@ def run_report_service(
     reader = spark.readStream.schema(SCHEMAS["report_requests"])
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
-    stream = reader.parquet(source).dropDuplicates(["message_id"])
+    stream = reader.parquet(source)
+    if redelivery_horizon:
+        # Watermarks need a zoned timestamp; the cast keeps the order of the local times.
+        stream = (
+            stream.withColumn("_enqueued", F.col("enqueued_at").cast("timestamp"))
+            .withWatermark("_enqueued", redelivery_horizon)
+            .dropDuplicatesWithinWatermark(["message_id"])
+            .drop("_enqueued")
+        )
+    else:
+        stream = stream.dropDuplicates(["message_id"])
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: answer_batch(df, bid, customers, daily, monthly, out))
         .option("checkpointLocation", f"{out}/checkpoint")

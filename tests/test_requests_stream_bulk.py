@@ -177,3 +177,15 @@ def test_date_parse_matches_python(spark, data_root, folder):
         want[m.message_id] = (b, _date(b), e, _date(e))
     got = {r.message_id: (r.begin_text, r.begin_date, r.end_text, r.end_date) for r in requests.date_parse(spark, data_dir).collect()}
     assert got == want
+
+
+def test_stream_with_bounded_redelivery_state(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    customers = spark.read.parquet(os.path.join(data_dir, "trade_customers.parquet"))
+    orders = spark.read.parquet(os.path.join(data_dir, "sales_orders.parquet"))
+    replies = run_report_service(
+        spark, data_dir, customers, orders, str(tmp_path / "svc"), file_filter="report_requests.parquet",
+        redelivery_horizon="3650 days",
+    ).collect()
+    answered = {k for k, v in _expected(data_dir).items() if v[0] == "answered"}
+    assert sorted(r.message_id for r in replies) == sorted(answered)
