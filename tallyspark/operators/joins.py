@@ -14,8 +14,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task without further thought.
+# Largest dimension (by rows) ever broadcast, and the byte budget a broadcast may take.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 * 1024 * 1024
+
+# Estimated bytes per value, by type name, for sizing broadcasts (strings and nested values are guesses).
+_VALUE_BYTES = {
+    "boolean": 1,
+    "byte": 1,
+    "short": 2,
+    "integer": 4,
+    "date": 4,
+    "float": 4,
+    "long": 8,
+    "double": 8,
+    "timestamp": 8,
+    "timestamp_ntz": 8,
+    "decimal": 16,
+    "string": 48,
+}
+
+
+def row_bytes(df: DataFrame) -> int:
+    """An estimate of one row's size in memory, from its schema."""
+    total = 16
+    for field in df.schema.fields:
+        name = field.dataType.typeName()
+        total += _VALUE_BYTES.get(name, 128)
+    return total
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
@@ -23,21 +49,22 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
-def bounded(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it small; otherwise leave it
-    to the planner, which shuffles it (sort-merge join, skew split by adaptive execution)."""
-    return F.broadcast(df) if has_at_most(df, rows) else df
+def broadcast_rows(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> int:
+    """How many rows of ``df`` fit the broadcast budget (never more than BROADCAST_ROWS)."""
+    return max(1, min(BROADCAST_ROWS, max_bytes // row_bytes(df)))
 
 
-def lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "left",
-    max_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
+def bounded(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when a count proves it fits the broadcast budget;
+    otherwise leave it to the planner, which shuffles it (sort-merge join, skew split by
+    adaptive execution). Select only the needed columns first: the budget is in bytes."""
+    limit = rows if rows is not None else broadcast_rows(df)
+    return F.broadcast(df) if has_at_most(df, limit) else df
+
+
+def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension when it is proven small."""
-    return fact.join(bounded(dim, max_rows), on, how)
+    return fact.join(bounded(dim), on, how)
 
 
 def semi(df: DataFrame, keys: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:

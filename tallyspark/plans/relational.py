@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import year_third
 from tallyspark.functions.text import name_key
-from tallyspark.operators.joins import BROADCAST_ROWS, bounded, has_at_most
+from tallyspark.operators.joins import bounded, broadcast_rows, has_at_most
 from tallyspark.operators.ordering import latest_per_key
 from tallyspark.plans.common import order_lines_once
 from tallyspark.sources.tables import conform, read_table
@@ -575,7 +575,7 @@ def win_latest_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("person_id").alias("salesperson_person_id"), F.col("full_name").alias("salesperson_name")
     )
     tc = read_table(spark, data_dir, "trade_customers").select("customer_id", "customer_name")
-    small_people = has_at_most(ppl, BROADCAST_ROWS)
+    small_people = has_at_most(ppl, broadcast_rows(ppl))
     ppl_b = F.broadcast(ppl) if small_people else ppl
     tc_b = bounded(tc)
     counted = inv.join(ppl_b, "salesperson_person_id", "left_semi").join(tc_b, "customer_id", "left_semi")
