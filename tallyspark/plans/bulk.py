@@ -37,7 +37,3 @@ def order_bulk_load(
 # The loaded table is the exported table, row for row.
 ORDER_BULK_LOAD_SQL = "SELECT * FROM sales_orders"
 
-
-def order_bulk_load_multichar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The same load with a multi-character field separator."""
-    return order_bulk_load(spark, data_dir, sep="@@#@@", out_dir=out_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import year_third
-from tallyspark.functions.text import name_key
+from tallyspark.functions.text import contains_ci, name_key, starts_with_ci
 from tallyspark.operators.joins import bounded, broadcast_rows, has_at_most
 from tallyspark.operators.ordering import latest_per_key
 from tallyspark.plans.common import order_lines_once
@@ -20,8 +20,8 @@ from tallyspark.sources.tables import conform, read_table
 def filter_like(spark: SparkSession, data_dir: str, contains: str = "mug", prefix: str = "retro") -> DataFrame:
     """Order lines whose description contains ``contains`` or starts with ``prefix``, ignoring case."""
     lines = read_table(spark, data_dir, "order_lines").select("order_line_id", "order_id", "description")
-    d = F.lower("description")
-    hit = d.contains(contains.lower()) | d.startswith(prefix.lower())
+    d = F.col("description")
+    hit = contains_ci(d, contains) | starts_with_ci(d, prefix)
     out = lines.where(hit).dropDuplicates(["order_line_id"])
     return conform(out, "order_line_id bigint, order_id bigint, description string")
 
