@@ -93,7 +93,12 @@ def indicator_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine rejected lines, write the monthly and quarterly fact tables, return both facts."""
+    """Quarantine rejected lines, write the monthly and quarterly fact tables, return both facts.
+
+    The facts are computed once and written partitioned by periodicity:
+    ``facts/periodicity=month`` is the monthly table and
+    ``facts/periodicity=quarter`` the quarterly one, each readable alone.
+    """
     path = out_dir or job_folder(spark, "indicator_load")
     checked_lines(spark, data_dir).where(F.col("reason").isNotNull()).select(
         "submission_line_id", "reason"
