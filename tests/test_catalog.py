@@ -1,6 +1,6 @@
-"""Supplier feeds and catalog changes against plain-Python references.
+"""Supplier feeds and catalog changes against plain-Python recomputations.
 
-The references parse each feed with the standard library and apply catalog
+The recomputations parse each feed with the standard library and apply catalog
 changes one item at a time, in the documented order, on the driver: slow but
 obviously right, on the small tables only.
 """

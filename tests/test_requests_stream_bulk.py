@@ -1,4 +1,4 @@
-"""Report requests, the report stream and the bulk load against plain-Python references."""
+"""Report requests, the report stream and the bulk load against plain-Python recomputations."""
 
 from __future__ import annotations
 
