@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.semistructured import blank_to_null, xml_bit, xml_fragment, xml_is_document, xml_text
 from tallyspark.functions.text import name_key
-from tallyspark.operators.joins import bounded, has_at_most
+from tallyspark.operators.joins import bounded
 from tallyspark.operators.ordering import latest_per_key, with_position
 from tallyspark.sources.tables import SCHEMAS, conform, ddl_fields, once, read_table
 from tallyspark.sources.workspace import job_folder
@@ -274,9 +274,11 @@ def supplier_catalog_full_sync(spark: SparkSession, data_dir: str, out_dir: str
     items = shred_feed_items(feeds.join(latest.select("feed_id"), "feed_id", "left_semi"))
     chosen = items.withColumn("k", name_key(F.col("item_name")))
     chosen = latest_per_key(chosen, ["feed_supplier_id", "k"], ["position"], ["item_name", *ITEM_VALUES])
-    if not has_at_most(latest, 100_000):
+    max_suppliers = 100_000
+    listed = latest.select("supplier_id").limit(max_suppliers + 1).collect()
+    if len(listed) > max_suppliers:
         raise ValueError("too many suppliers with a full feed to fold per name")
-    fs = sorted(r.supplier_id for r in latest.select("supplier_id").collect() if r.supplier_id is not None)
+    fs = sorted(r.supplier_id for r in listed if r.supplier_id is not None)
 
     events = chosen.groupBy("k").agg(
         F.sort_array(
