@@ -112,3 +112,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pay
     best = F.max(F.struct(*fields)).alias("_best")
     out = df.groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [*order, *payload]])
+
+
+def rank_desc(df: DataFrame, keys: Sequence[str], value: str, name: str = "rank") -> DataFrame:
+    """``rank()`` by ``value`` descending within ``keys``: 1 + the rows of the group with a larger value.
+
+    Rows are first counted per distinct value, so the window runs over one
+    row per (group, value) rather than over every row of the group, and the
+    ranks return by an equi-join that holds one row per key on the small
+    side. NULL values rank after all others, as ``desc()`` orders them.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys).orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.withColumn(name, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")).drop("_n")
+    cond = [df[k].eqNullSafe(ranks[k]) for k in [*keys, value]]
+    return df.join(ranks, cond).select(df["*"], ranks[name])

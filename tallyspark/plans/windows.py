@@ -18,6 +18,7 @@ from tallyspark.functions.dates import dotted, month_start, year_third
 from tallyspark.operators.joins import bounded, expand_upto
 from tallyspark.operators.ordering import (
     neighbours,
+    rank_desc,
     ntile_from_position,
     top_n_per_group,
     with_position,
@@ -188,11 +189,13 @@ def _item_month_quantities(spark: SparkSession, data_dir: str, year: int) -> Dat
 
 
 def win_rank_over_aggregate(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
-    """Stock items ranked by quantity invoiced within each month of ``year``; ties share a rank."""
+    """Stock items ranked by quantity invoiced within each month of ``year``; ties share a rank.
+
+    The rank is computed from counts per distinct quantity (``rank_desc``),
+    so no window sorts all items of a month in one task.
+    """
     q = _item_month_quantities(spark, data_dir, year)
-    out = q.withColumn(
-        "sales_rank", F.rank().over(Window.partitionBy("year", "month").orderBy(F.col("total_quantity").desc()))
-    )
+    out = rank_desc(q, ["year", "month"], "total_quantity", "sales_rank")
     return conform(
         out,
         "year int, month int, stock_item_id bigint, stock_item_name string, total_quantity bigint, sales_rank int",

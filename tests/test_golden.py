@@ -195,3 +195,13 @@ def test_empty_inputs(spark):
     row = empty.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("m")).first()
     assert (row.n, row.m) == (0, None)
     assert Decimal("1.50") == Decimal("1.5")
+
+
+def test_rank_desc_equals_rank_with_ties_and_nulls(spark):
+    from tallyspark.operators.ordering import rank_desc
+
+    rows = [(1, 5), (1, 5), (1, 3), (1, None), (2, 7), (2, 9), (2, 9), (2, 1)]
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id int, g int, v int")
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())))
+    got = rank_desc(df, ["g"], "v", "r")
+    assert sorted((r.id, r.r) for r in got.collect()) == sorted((r.id, r.r) for r in want.collect())
