@@ -52,3 +52,24 @@ def test_full_sync_is_idempotent(spark, data_root, tmp_path):
     shutil.copy(tmp_path / "catalog" / part, again_dir / "stock_items.parquet")
     second = catalog.supplier_catalog_full_sync(spark, str(again_dir))
     assert sorted(second.collect()) == sorted(first.collect())
+
+
+def test_item_name_matching_several_items_fails(spark, data_root, tmp_path):
+    import duckdb
+    import pytest
+
+    src = os.path.join(data_root, "sf0.001")
+    for name in ("sales_orders", "order_lines", "trade_customers"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    # A made-up catalog row repeating item 148's name in upper case under a new id.
+    duckdb.connect().execute(
+        f"COPY (SELECT * FROM read_parquet('{src}/stock_items.parquet') UNION ALL "
+        f"SELECT * REPLACE (stock_item_id + 100000 AS stock_item_id, upper(stock_item_name) AS stock_item_name) "
+        f"FROM read_parquet('{src}/stock_items.parquet') WHERE stock_item_id = 148) "
+        f"TO '{tmp_path / 'stock_items.parquet'}' (FORMAT PARQUET)"
+    )
+    from tallyspark.plans import relational
+
+    with pytest.raises(ValueError):
+        relational.filter_by_variable(spark, str(tmp_path))
+    assert relational.filter_by_variable(spark, str(tmp_path), item_name="no such item").count() == 0
