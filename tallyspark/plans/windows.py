@@ -410,16 +410,19 @@ FROM sales_orders
 def top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` latest sales orders with customer and salesperson names."""
     so = read_table(spark, data_dir, "sales_orders").select("order_id", "order_date", "customer_id", "salesperson_person_id")
-    latest = so.orderBy(F.col("order_date").desc_nulls_last(), "order_id").limit(k)
-    latest = latest.withColumn(
-        "position", F.row_number().over(Window.orderBy(F.col("order_date").desc_nulls_last(), "order_id"))
-    )
+    order = [F.col("order_date").desc_nulls_last(), F.col("order_id")]
+    # The report is the k kept orders: they come to the driver once (k rows) so
+    # the two lookups below do not re-run the top-k selection.
+    kept = spark.createDataFrame(so.orderBy(*order).limit(k).collect(), so.schema)
+    kept = kept.withColumn("position", F.row_number().over(Window.orderBy(*order)))
     tc = read_table(spark, data_dir, "trade_customers").select("customer_id", "customer_name")
     ppl = read_table(spark, data_dir, "people").select(
         F.col("person_id").alias("salesperson_person_id"), F.col("full_name").alias("salesperson_name")
     )
-    # The k kept orders are the small side of both lookups.
-    out = F.broadcast(latest).join(tc, "customer_id", "left").join(ppl, "salesperson_person_id", "left")
+    # Each dimension is cut down to the kept orders' keys (at most k rows) before the lookups.
+    tc_k = tc.join(F.broadcast(kept.select("customer_id")), "customer_id", "left_semi")
+    ppl_k = ppl.join(F.broadcast(kept.select("salesperson_person_id")), "salesperson_person_id", "left_semi")
+    out = kept.join(F.broadcast(tc_k), "customer_id", "left").join(F.broadcast(ppl_k), "salesperson_person_id", "left")
     return conform(out, "position int, order_id bigint, order_date date, customer_name string, salesperson_name string")
 
 
