@@ -89,8 +89,16 @@ def answer_batch(
     """Answer one micro-batch of de-duplicated messages into a new attempt folder, then commit it."""
     attempt = f"a{uuid.uuid4().hex}"
     where = f"batch_id={batch_id}/attempt={attempt}"
+    spark = batch.sparkSession
     requests = batch.where(F.col("message_type") == REQUEST_TYPE)
-    checked = check_requests(requests, customers)
+    # The batch is checked once and written; rejects and replies are read from that table,
+    # so the stream source and the XML checks are not re-run for each output.
+    check_requests(requests, customers).select("message_id", "customer_id", "begin_date", "end_date", "reason").write.parquet(
+        f"{out}/checked/{where}"
+    )
+    checked = spark.read.schema(
+        "message_id string, customer_id bigint, begin_date date, end_date date, reason string"
+    ).parquet(f"{out}/checked/{where}")
     checked.where(F.col("reason").isNotNull()).select("message_id", "reason").write.parquet(f"{out}/rejected/{where}")
     accepted = checked.where(F.col("reason").isNull()).select("message_id", "customer_id", "begin_date", "end_date")
     hits = count_orders(accepted, daily, monthly)
@@ -101,7 +109,7 @@ def answer_batch(
     numbered = with_position(replies, [F.col("message_id")], "_n")
     numbered = numbered.withColumn("report_id", F.lit(batch_id * _IDS_PER_BATCH) + F.col("_n"))
     conform(numbered, REPLY_COLUMNS).write.parquet(f"{out}/replies/{where}")
-    batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").coalesce(1).write.parquet(
+    spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").coalesce(1).write.parquet(
         f"{out}/commits/{where}"
     )
 
