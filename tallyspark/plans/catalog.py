@@ -223,8 +223,9 @@ def item_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     min) and gets an id above every existing one.
     """
     path = out_dir or job_folder(spark, "item_feed_upsert")
-    feeds = _materialized(spark, feeds_once(spark, data_dir).drop("xml_text", "file_name"), f"{path}/feeds")
-    items = _materialized(spark, shred_feed_items(feeds_once(spark, data_dir)), f"{path}/feed_items")
+    # Feeds are checked once (the well-formedness test runs in Python) and shredded from the written copy.
+    feeds = _materialized(spark, feeds_once(spark, data_dir), f"{path}/feeds")
+    items = _materialized(spark, shred_feed_items(feeds), f"{path}/feed_items")
     quarantine = feed_quarantine(feeds, items)
     quarantine.write.parquet(f"{path}/quarantine")
     held = spark.read.parquet(f"{path}/quarantine").select("feed_id")
