@@ -391,10 +391,28 @@ FROM invoices i
 """
 
 
-def customer_lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order and stock item, one struct ``t`` of its lines' value (priced lines), price,
+    quantity and line count.
+
+    The totals are a single struct column on purpose: every consumer reads
+    the same aggregate, so when one job needs several of them Spark plans one
+    scan and one shuffle of the order lines and reuses it.
+    """
+    lines = order_lines_once(spark, data_dir)
+    totals = F.struct(
+        F.sum(F.col("unit_price") * F.col("quantity")).alias("value"),
+        F.sum("unit_price").alias("price"),
+        F.sum("quantity").alias("quantity"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    return lines.groupBy("order_id", "stock_item_id").agg(totals.alias("t"))
+
+
+def customer_lifetime_spend(spark: SparkSession, data_dir: str, totals: DataFrame | None = None) -> DataFrame:
     """Σ unit_price × quantity of each customer's order lines (NULL prices skipped)."""
-    lines = order_lines_once(spark, data_dir).where(F.col("unit_price").isNotNull())
-    per_order = lines.groupBy("order_id").agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("value"))
+    totals = totals if totals is not None else order_item_totals(spark, data_dir)
+    per_order = totals.groupBy("order_id").agg(F.sum("t.value").alias("value"))
     so = read_table(spark, data_dir, "sales_orders").select("order_id", "customer_id")
     return per_order.join(so, "order_id").groupBy("customer_id").agg(F.sum("value").alias("lifetime_spend"))
 
@@ -473,7 +491,10 @@ def customer_item_report(
     """
     items = read_table(spark, data_dir, "stock_items").where(F.col("supplier_id") == supplier_id).select("stock_item_id")
     so = read_table(spark, data_dir, "sales_orders").select("order_id", "customer_id", "order_date")
-    spenders = customer_lifetime_spend(spark, data_dir).where(F.col("lifetime_spend") > F.lit(limit)).select("customer_id")
+    totals = order_item_totals(spark, data_dir)
+    spenders = (
+        customer_lifetime_spend(spark, data_dir, totals).where(F.col("lifetime_spend") > F.lit(limit)).select("customer_id")
+    )
     inv = read_table(spark, data_dir, "invoices").select("invoice_id", "order_id", "bill_to_customer_id", "invoice_date")
     txn_counts = (
         read_table(spark, data_dir, "customer_transactions")
@@ -493,14 +514,14 @@ def customer_item_report(
         .groupBy("order_id", "customer_id")
         .agg(F.sum("n_txn").alias("weight"))
     )
-    lines = order_lines_once(spark, data_dir).join(bounded(items), "stock_item_id", "left_semi")
+    lines = totals.join(bounded(items), "stock_item_id", "left_semi")
     out = (
         lines.join(weights, "order_id")
         .groupBy("customer_id", "stock_item_id")
         .agg(
-            F.sum(F.col("unit_price") * F.col("weight")).alias("sum_unit_price"),
-            F.sum(F.col("quantity") * F.col("weight")).alias("sum_quantity"),
-            F.sum("weight").alias("line_count"),
+            F.sum(F.col("t.price") * F.col("weight")).alias("sum_unit_price"),
+            F.sum(F.col("t.quantity") * F.col("weight")).alias("sum_quantity"),
+            F.sum(F.col("t.lines") * F.col("weight")).alias("line_count"),
         )
     )
     return conform(
