@@ -115,14 +115,28 @@ def request_body(customer_id: Column, begin: Column, end: Column) -> Column:
 
 
 ENQUEUE_COLUMNS = "message_id string, customer_id bigint, begin_date date, end_date date, body string"
+# Inbox rows are queue messages (the report service reads them as such) plus the request parameters.
+INBOX_COLUMNS = (
+    "message_id string, message_type string, requested_at timestamp_ntz, enqueued_at timestamp_ntz, "
+    "requested_by bigint, body string, customer_id bigint, begin_date date, end_date date"
+)
 
 
 def enqueue_requests(requests: DataFrame, customers: DataFrame, inbox: str) -> DataFrame:
-    """Publish (message_id, customer_id, begin_date, end_date) requests of known customers as XML
-    messages appended to the ``inbox`` folder; returns the messages written."""
+    """Publish requests of known customers as XML request messages appended to the ``inbox`` folder.
+
+    ``requests`` holds message_id, customer_id, begin_date, end_date and the
+    message's requested_at, enqueued_at and requested_by. The inbox rows are
+    queue messages, so the report service can read the inbox as its source.
+    """
     known = requests.join(bounded(customers.select("customer_id").distinct()), "customer_id", "left_semi")
-    messages = known.withColumn("body", request_body(F.col("customer_id"), F.col("begin_date"), F.col("end_date")))
-    conform(messages, ENQUEUE_COLUMNS).write.mode("append").parquet(inbox)
+    messages = known.withColumns(
+        {
+            "message_type": F.lit(REQUEST_TYPE),
+            "body": request_body(F.col("customer_id"), F.col("begin_date"), F.col("end_date")),
+        }
+    )
+    conform(messages, INBOX_COLUMNS).write.mode("append").parquet(inbox)
     return messages
 
 
@@ -137,8 +151,10 @@ def report_request_enqueue(spark: SparkSession, data_dir: str, out_dir: str | No
         & F.col("end_date").isNotNull()
     )
     enqueue_requests(
-        parsed.select("message_id", "customer_id", "begin_date", "end_date"),
+        parsed.select(
+            "message_id", "customer_id", "begin_date", "end_date", "requested_at", "enqueued_at", "requested_by"
+        ),
         read_table(spark, data_dir, "trade_customers"),
         inbox,
     )
-    return conform(spark.read.schema(ENQUEUE_COLUMNS).parquet(inbox), ENQUEUE_COLUMNS)
+    return conform(spark.read.schema(INBOX_COLUMNS).parquet(inbox), ENQUEUE_COLUMNS)

@@ -189,3 +189,16 @@ def test_stream_with_bounded_redelivery_state(spark, data_root, tmp_path):
     ).collect()
     answered = {k for k, v in _expected(data_dir).items() if v[0] == "answered"}
     assert sorted(r.message_id for r in replies) == sorted(answered)
+
+
+def test_enqueued_inbox_feeds_the_report_service(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    inbox = str(tmp_path / "inbox")
+    published = requests.report_request_enqueue(spark, data_dir, out_dir=inbox).collect()
+    customers = spark.read.parquet(os.path.join(data_dir, "trade_customers.parquet"))
+    orders = spark.read.parquet(os.path.join(data_dir, "sales_orders.parquet"))
+    replies = run_report_service(spark, inbox, customers, orders, str(tmp_path / "svc")).collect()
+    # Every published request with begin <= end is answered; the others are rejected as begin_after_end.
+    want = {r.message_id: (r.customer_id, r.begin_date, r.end_date) for r in published if r.begin_date <= r.end_date}
+    assert {r.message_id for r in replies} == set(want)
+    assert {r.message_id: r.order_count for r in replies} == _order_counts(data_dir, want)
