@@ -14,7 +14,6 @@ from __future__ import annotations
 import sys
 
 import xml.etree.ElementTree as ET
-from xml.sax.saxutils import escape
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -94,31 +93,6 @@ def xml_bit(c: Column) -> Column:
     return F.when(t == "1", F.lit(True)).when(t == "0", F.lit(False))
 
 
-def _fragment(text: str | None, path: str) -> str | None:
-    if text is None:
-        return None
-    try:
-        root = ET.fromstring(text)
-    except (ET.ParseError, ValueError):
-        return None
-    parts = []
-    for node in root.findall(path):
-        parts.append(f"<{node.tag}>{escape(node.text or '')}</{node.tag}>")
-    return "".join(parts)
-
-
-def xml_fragment(text: Column, path: str) -> Column:
-    """All elements at ``path`` (relative to the root), each as ``<tag>text</tag>``, concatenated.
-
-    Empty when the path matches nothing; NULL when the document is not well-formed.
-    """
-
-    @F.pandas_udf("string")
-    def fragment(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _fragment(t, path))
-
-    return fragment(text)
-
 
 def to_xml_document(fields: Column, root: str) -> Column:
     """Serialize a struct as one XML document under ``root``; ``_``-prefixed fields become attributes."""

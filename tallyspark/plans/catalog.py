@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.semistructured import blank_to_null, xml_bit, xml_fragment, xml_is_document, xml_text
+from tallyspark.functions.semistructured import blank_to_null, xml_bit, xml_is_document, xml_text
 from tallyspark.functions.text import name_key
 from tallyspark.operators.joins import bounded
 from tallyspark.operators.ordering import latest_per_key, with_position
@@ -124,12 +124,28 @@ def xml_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Every SupplierID of every Item, in document order.
+FEED_SUPPLIER_IDS = "Item array<struct<SupplierID: array<string>>>"
+
+
+def _escape_text(c: Column) -> Column:
+    """XML text escaping of &, < and >."""
+    return F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+
+
 def xml_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per well-formed feed, all SupplierID elements as one fragment, and whether any item is chiller stock."""
+    """Per well-formed feed, all SupplierID elements as one fragment, and whether any item is chiller stock.
+
+    ``from_xml`` reads every SupplierID text in document order (an empty
+    element as ''), and the fragment is rebuilt from them with escaping.
+    """
     feeds = feeds_once(spark, data_dir).where(F.col("well_formed"))
+    items = F.from_xml("xml_text", FEED_SUPPLIER_IDS, {"ignoreSurroundingSpaces": "false"}).Item
+    texts = F.flatten(F.transform(F.coalesce(items, F.array()), lambda i: F.coalesce(i.SupplierID, F.array())))
+    elements = F.transform(texts, lambda t: F.concat(F.lit("<SupplierID>"), _escape_text(F.coalesce(t, F.lit(""))), F.lit("</SupplierID>")))
     out = feeds.select(
         "feed_id",
-        xml_fragment(F.col("xml_text"), "Item/SupplierID").alias("supplier_ids_xml"),
+        F.array_join(elements, "").alias("supplier_ids_xml"),
         F.xpath_boolean("xml_text", F.lit("/StockItems/Item/IsChillerStock[. = '1']")).alias("has_chiller"),
     )
     return conform(out, "feed_id bigint, supplier_ids_xml string, has_chiller boolean")

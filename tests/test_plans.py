@@ -24,7 +24,7 @@ from tallyspark.plans import (
 
 MODULES = [aggregates, catalog, customers, indicators, integrity, layout, relational, requests, reshape, routines, scalars, windows]
 
-# Jobs that evaluate Python: the XML well-formedness check, the XML fragment helper, the table function.
+# Jobs that evaluate Python: the XML well-formedness check and the table function.
 PYTHON_JOBS = {
     "feeds_once",
     "xml_nodes",
