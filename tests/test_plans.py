@@ -107,5 +107,6 @@ def test_projection_is_pruned(spark, data_root):
 def test_distributed_numbering_has_no_single_partition_window(spark, data_root):
     df = windows.sort_multi_key(spark, os.path.join(data_root, "sf0.001"), single_task_rows=0)
     plan = _plan(df)
-    assert "Window [" not in plan or "SinglePartition" not in plan.split("Window [", 1)[1].split("\n", 2)[0]
-    assert "rangepartitioning" in plan.lower() or "Scan ExistingRDD" in plan
+    # Numbered from the checkpointed sort, not by a global row_number window.
+    assert "Scan ExistingRDD" in plan
+    assert "row_number()" not in plan
