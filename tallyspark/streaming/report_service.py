@@ -122,12 +122,16 @@ def run_report_service(
     out: str,
     file_filter: str | None = None,
     redelivery_horizon: str | None = None,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Process every request available under ``source`` and return all replies stored in ``out``.
 
     Calling it again with the same ``out`` resumes from the checkpoint: only
     new files are read, and no reply is lost or repeated.
 
+    A backlog is taken ``files_per_batch`` files at a time, so each
+    micro-batch stays bounded however much has queued up.
+
     By default every message id ever seen stays in the de-duplication
     state. With ``redelivery_horizon`` (e.g. ``"7 days"``) copies are only
     matched within that span of ``enqueued_at`` and older state is
@@ -139,7 +143,7 @@ def run_report_service(
     daily = spark.read.parquet(f"{out}/daily_orders/run={run}")
     monthly_orders(daily).write.parquet(f"{out}/monthly_orders/run={run}")
     monthly = spark.read.parquet(f"{out}/monthly_orders/run={run}")
-    reader = spark.readStream.schema(SCHEMAS["report_requests"])
+    reader = spark.readStream.schema(SCHEMAS["report_requests"]).option("maxFilesPerTrigger", files_per_batch)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     stream = reader.parquet(source)

@@ -103,10 +103,10 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
     customers = spark.read.parquet(os.path.join(data_dir, "trade_customers.parquet"))
     orders = spark.read.parquet(os.path.join(data_dir, "sales_orders.parquet"))
     out = str(tmp_path / "service")
-    run_report_service(spark, str(inbox), customers, orders, out)
+    run_report_service(spark, str(inbox), customers, orders, out, files_per_batch=1)
     # The second file repeats some messages of the first, as a redelivery would.
     pq.write_table(pa.concat_tables([msgs.slice(half), msgs.slice(0, 20)]), inbox / "part-2.parquet")
-    replies = run_report_service(spark, str(inbox), customers, orders, out).collect()
+    replies = run_report_service(spark, str(inbox), customers, orders, out, files_per_batch=1).collect()
     answered = {k: v[2] for k, v in _expected(data_dir).items() if v[0] == "answered"}
     ids = [r.message_id for r in replies]
     assert len(ids) == len(set(ids))
