@@ -205,3 +205,31 @@ def test_rank_desc_equals_rank_with_ties_and_nulls(spark):
     want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())))
     got = rank_desc(df, ["g"], "v", "r")
     assert sorted((r.id, r.r) for r in got.collect()) == sorted((r.id, r.r) for r in want.collect())
+
+
+def test_request_order_counts_by_month_buckets(spark):
+    from tallyspark.streaming.report_service import count_orders, daily_orders, monthly_orders
+
+    # Made-up orders of two customers around month and year boundaries.
+    days = [dt.date(2023, 12, 31), dt.date(2024, 1, 1), dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 2, 29),
+            dt.date(2024, 3, 15), dt.date(2024, 3, 15), dt.date(2024, 6, 30), dt.date(2025, 1, 1)]
+    orders = spark.createDataFrame([(1, d) for d in days] + [(2, dt.date(2024, 1, 10))], "customer_id bigint, order_date date")
+    ranges = {
+        "same_day": (1, dt.date(2024, 3, 15), dt.date(2024, 3, 15)),
+        "same_month": (1, dt.date(2024, 1, 1), dt.date(2024, 1, 30)),
+        "month_edges": (1, dt.date(2024, 1, 31), dt.date(2024, 2, 1)),
+        "year_boundary": (1, dt.date(2023, 12, 31), dt.date(2024, 1, 1)),
+        "long_span": (1, dt.date(2023, 1, 1), dt.date(2025, 12, 31)),
+        "middle_only": (1, dt.date(2024, 1, 2), dt.date(2024, 6, 29)),
+        "empty": (1, dt.date(2024, 4, 1), dt.date(2024, 5, 31)),
+        "other_customer": (2, dt.date(2024, 1, 1), dt.date(2024, 12, 31)),
+    }
+    reqs = spark.createDataFrame(
+        [(k, c, b, e) for k, (c, b, e) in ranges.items()], "message_id string, customer_id bigint, begin_date date, end_date date"
+    )
+    daily = daily_orders(orders)
+    got = {r.message_id: r.order_count for r in count_orders(reqs, daily, monthly_orders(daily)).collect()}
+    rows = [(1, d) for d in days] + [(2, dt.date(2024, 1, 10))]
+    for key, (c, b, e) in ranges.items():
+        want = sum(1 for cid, d in rows if cid == c and b <= d <= e)
+        assert got.get(key, 0) == want, key
