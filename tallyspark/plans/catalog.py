@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.semistructured import blank_to_null, xml_bit, xml_is_document, xml_text
+from tallyspark.functions.semistructured import blank_to_null, xml_bit, xml_is_document
 from tallyspark.functions.text import name_key
 from tallyspark.operators.joins import bounded
 from tallyspark.operators.ordering import latest_per_key, with_position
@@ -96,25 +96,54 @@ def xml_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(shred_feed_items(feeds_once(spark, data_dir)), XML_NODES_COLUMNS)
 
 
+# Every value element of every Item, kept as lists so document order and empty elements survive.
+FEED_VALUE_LISTS = (
+    "Item array<struct<SupplierID: array<string>, "
+    "Package: array<struct<UnitPackageID: array<string>, OuterPackageID: array<string>, "
+    "QuantityPerOuter: array<string>, TypicalWeightPerUnit: array<string>>>, "
+    "LeadTimeDays: array<string>, IsChillerStock: array<string>, TaxRate: array<string>, UnitPrice: array<string>>>"
+)
+
+
 def xml_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per well-formed feed, the first value at each item path in document order; NULL when absent or empty."""
+    """Per well-formed feed, the first value at each item path in document order; NULL when absent or empty.
+
+    One ``from_xml`` parse reads every occurrence of each path as a list in
+    document order; the first occurrence wins even when it is empty.
+    """
     feeds = feeds_once(spark, data_dir).where(F.col("well_formed"))
-    x = F.col("xml_text")
+    items = F.coalesce(
+        F.from_xml("xml_text", FEED_VALUE_LISTS, {"ignoreSurroundingSpaces": "false"}).Item, F.array()
+    )
 
-    def at(path: str, dtype: str) -> Column:
-        return F.trim(xml_text(x, f"/StockItems/Item/{path}")).try_cast(dtype)
+    def first(path: list[str]) -> Column:
+        if len(path) == 1:
+            texts = F.flatten(F.transform(items, lambda i: F.coalesce(i[path[0]], F.array())))
+        else:
+            texts = F.flatten(
+                F.transform(
+                    items,
+                    lambda i: F.flatten(
+                        F.transform(F.coalesce(i[path[0]], F.array()), lambda p: F.coalesce(p[path[1]], F.array()))
+                    ),
+                )
+            )
+        return blank_to_null(F.try_element_at(texts, F.lit(1)))
+
+    def at(path: list[str], dtype: str) -> Column:
+        return F.trim(first(path)).try_cast(dtype)
 
     out = feeds.select(
         "feed_id",
-        at("SupplierID", "int").alias("supplier_id"),
-        at("Package/UnitPackageID", "int").alias("unit_package_id"),
-        at("Package/OuterPackageID", "int").alias("outer_package_id"),
-        at("Package/QuantityPerOuter", "decimal(18,2)").alias("quantity_per_outer"),
-        at("Package/TypicalWeightPerUnit", "decimal(18,2)").alias("typical_weight_per_unit"),
-        at("LeadTimeDays", "int").alias("lead_time_days"),
-        xml_bit(xml_text(x, "/StockItems/Item/IsChillerStock")).alias("is_chiller_stock"),
-        at("TaxRate", "decimal(18,2)").alias("tax_rate"),
-        at("UnitPrice", "decimal(18,2)").alias("unit_price"),
+        at(["SupplierID"], "int").alias("supplier_id"),
+        at(["Package", "UnitPackageID"], "int").alias("unit_package_id"),
+        at(["Package", "OuterPackageID"], "int").alias("outer_package_id"),
+        at(["Package", "QuantityPerOuter"], "decimal(18,2)").alias("quantity_per_outer"),
+        at(["Package", "TypicalWeightPerUnit"], "decimal(18,2)").alias("typical_weight_per_unit"),
+        at(["LeadTimeDays"], "int").alias("lead_time_days"),
+        xml_bit(first(["IsChillerStock"])).alias("is_chiller_stock"),
+        at(["TaxRate"], "decimal(18,2)").alias("tax_rate"),
+        at(["UnitPrice"], "decimal(18,2)").alias("unit_price"),
     )
     return conform(
         out,

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import dates, text
-from tallyspark.functions.semistructured import json_doc, json_scalar, xml_attr, xml_is_document
+from tallyspark.functions.semistructured import json_doc, json_scalar, xml_attr, xml_is_document, xml_text
 from tallyspark.operators.changes import delete_first_n, empty_copy, insert_by_columns, merge_sync, update_with_output
 from tallyspark.operators.layout import partition_number
 from tallyspark.operators.ordering import latest_per_key, neighbours, ntile_from_position, top_n_per_group, with_position
@@ -87,6 +87,9 @@ def test_xml_checks(spark):
     assert _one(spark, lambda c: xml_attr(c, el, "CustomerID"), good) == "7"
     assert _one(spark, lambda c: xml_attr(c, el, "BeginDate"), good) == ""
     assert _one(spark, lambda c: xml_attr(c, el, "EndDate"), good) is None
+    items = "<StockItems><Item><TaxRate></TaxRate></Item><Item><TaxRate>15.000</TaxRate></Item></StockItems>"
+    assert _one(spark, lambda c: xml_text(c, "/StockItems/Item/TaxRate"), items) is None
+    assert _one(spark, lambda c: xml_text(c, "/StockItems/Item[2]/TaxRate"), items) == "15.000"
 
 
 def test_split_tokens_both_ways(spark):
