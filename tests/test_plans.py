@@ -110,3 +110,11 @@ def test_distributed_numbering_has_no_single_partition_window(spark, data_root):
     # Numbered from the checkpointed sort, not by a global row_number window.
     assert "Scan ExistingRDD" in plan
     assert "row_number()" not in plan
+
+
+def test_customer_item_report_reads_order_lines_once(spark, data_root):
+    df = relational.customer_item_report(spark, os.path.join(data_root, "sf0.01"))
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet [order_line_id") == 1
