@@ -317,7 +317,9 @@ def supplier_catalog_full_sync(spark: SparkSession, data_dir: str, out_dir: str
         ),
         f"{path}/latest_full_feeds",
     )
-    items = shred_feed_items(feeds.join(latest.select("feed_id"), "feed_id", "left_semi"))
+    items = _materialized(
+        spark, shred_feed_items(feeds.join(latest.select("feed_id"), "feed_id", "left_semi")), f"{path}/feed_items"
+    )
     chosen = items.withColumn("k", name_key(F.col("item_name")))
     chosen = latest_per_key(chosen, ["feed_supplier_id", "k"], ["position"], ["item_name", *ITEM_VALUES])
     max_suppliers = 100_000
@@ -370,9 +372,12 @@ def supplier_catalog_full_sync(spark: SparkSession, data_dir: str, out_dir: str
         return state.withField("exists", state["exists"] & ~gone(state, None))
 
     events_col = F.coalesce(F.col("e.events"), F.array().cast(events.schema["events"].dataType))
-    folded = rows.select(
-        F.col("t.*"), F.aggregate(events_col, init, step, finish).alias("st")
-    ).where(F.col("st.exists"))
+    # Kept rows and inserted rows both come from the fold: compute it once.
+    folded = _materialized(
+        spark,
+        rows.select(F.col("t.*"), F.aggregate(events_col, init, step, finish).alias("st")).where(F.col("st.exists")),
+        f"{path}/folded",
+    )
     kept = folded.where(~F.col("st.inserted"))
     kept_cols = []
     for name, _ in ddl_fields(CATALOG_COLUMNS):
