@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.exact_duplicates import exact_duplicates
+from tallyspark.llm.licenses import scan_licenses
 from tallyspark.llm.packing import pack_documents
+from tallyspark.llm.quality import fit_quality, score_quality
+from tallyspark.llm.toxicity import fit_toxicity, score_toxicity
+from tallyspark.llm.url_filter import judge_urls, page_links
 from tallyspark.sources.tables import table_path
 
 
@@ -31,3 +35,47 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the document with the same text that stays: the one with the largest id."""
     return exact_duplicates(_table(spark, data_dir, "documents"), keep="largest")
+
+
+def _remainder(n: int) -> Column:
+    """The part of the documents, 0 to n - 1, that a document belongs to by its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(n))
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, by a model that has not seen the labels of a quarter of them."""
+    docs, held_out = _table(spark, data_dir, "documents"), _remainder(4) == 2
+    weights = fit_toxicity(docs, _table(spark, data_dir, "labels"), F.when(~held_out, F.col("toxic")))
+    return _judged(score_toxicity(docs, weights), held_out)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, by a model that has not seen the labels of a fifth of them."""
+    docs, held_out = _table(spark, data_dir, "documents"), _remainder(5) == 0
+    model = fit_quality(docs, _table(spark, data_dir, "labels"), F.when(~held_out, F.col("quality")))
+    return _judged(score_quality(docs, model), held_out)
+
+
+# Which parts of the web to take pages from: action, host with its subdomains, beginning of the path.
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by the longest rule for its address or else by its aliases."""
+    pages = _table(spark, data_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
+    return judge_urls(pages, rules, page_links(pages))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence labels of every document, with the places of the three plain phrases."""
+    found = scan_licenses(_table(spark, data_dir, "documents"))
+    every = F.array_sort(F.array_union("base_labels", "spans.label"))
+    return found.select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word",
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join(every, ",").alias("labels"), "score",
+    )
