@@ -8,7 +8,6 @@ inside a document where it must, so only the very last window has room left.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,27 +19,26 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.stored import stored
 
-# About 100 MB in each Python worker.
-_CACHED_PIECES = 600_000
-# Punctuation before a full stop or comma: the two are one token, which may not be taken apart.
-_JOINED_MARKS = re.compile(r"(?:[^\w\s]|_)[.,][ \n]")
+# About 200 MB in each Python worker.
+_CACHED_PIECES = 900_000
 # Texts encoded together.
 _TEXTS = 200
 _PUNCTUATION = '.,;:!?"*$%&#|()[]{}=+<>/\\'
 
 
 def _pieces(text: str) -> list[str]:
-    """Parts of a text that tokenize on their own; few distinct ones, as words come without their marks."""
-    if not _JOINED_MARKS.search(text):
-        text = text.replace("\n", " ").replace(". ", " . ").replace(", ", " , ")
-    return text.replace("\n", " ").split(" ")
+    """Parts of a text between spaces, in lower case as the tokenizer reads them.
+
+    A final sigma and the names of special tokens depend on case, so such texts stay as they are.
+    """
+    return (text if "Σ" in text or "<|" in text else text.lower()).replace("\n", " ").split(" ")
 
 
 class TokenIds(dict):
     """Token ids of text between spaces, as little-endian unsigned 32-bit bytes.
 
-    The tokenizer file must drop white space and split at it, so that a text's
-    ids are those of its pieces in turn. Pieces met before come from memory.
+    The tokenizer file must ignore case, drop white space and split at it, so that
+    a text's ids are those of its pieces in turn. Pieces met before come from memory.
     """
 
     def __init__(self, path: str) -> None:
