@@ -12,10 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.decontamination import benchmark_leaks
 from tallyspark.llm.exact_duplicates import exact_duplicates
 from tallyspark.llm.licenses import scan_licenses
+from tallyspark.llm.near_duplicates import near_duplicates
 from tallyspark.llm.packing import pack_documents
 from tallyspark.llm.quality import fit_quality, score_quality
+from tallyspark.llm.repeated_spans import without_repeated_spans
 from tallyspark.llm.toxicity import fit_toxicity, score_toxicity
 from tallyspark.llm.url_filter import judge_urls, page_links
 from tallyspark.sources.tables import table_path
@@ -79,3 +82,18 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         F.array_join("base_labels", ",").alias("base_labels"), F.array_join(every, ",").alias("labels"), "score",
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the passages cut that an earlier document, or itself, already holds."""
+    return without_repeated_spans(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_sentences")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that repeat a benchmark item, with the item and how much of it they hold."""
+    return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the group of documents that share 85 percent of their three-word shingles with each other."""
+    return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, similarity=85)
