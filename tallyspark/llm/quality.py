@@ -174,11 +174,11 @@ def score_quality(docs: DataFrame, model: AdditiveModel, id_col: str = "doc_id",
 
 def without_low_quality(docs: DataFrame, model: AdditiveModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that score ``threshold`` or more, with their columns."""
-    names, at = docs.columns, docs.columns.index(text_col)
+    at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = model.score(_measured(batch.column(at).to_pylist()))
             yield batch.filter(pa.array(score >= threshold))
 
-    return docs.toDF(*names).mapInArrow(run, docs.schema)
+    return docs.mapInArrow(run, docs.schema)

@@ -17,6 +17,7 @@ from tallyspark.llm.exact_duplicates import exact_duplicates
 from tallyspark.llm.licenses import scan_licenses
 from tallyspark.llm.near_duplicates import near_duplicates
 from tallyspark.llm.packing import pack_documents
+from tallyspark.llm.personal_data import PATTERNS, fit_candidates, personal_data
 from tallyspark.llm.quality import fit_quality, score_quality
 from tallyspark.llm.repeated_spans import without_repeated_spans
 from tallyspark.llm.toxicity import fit_toxicity, score_toxicity
@@ -97,3 +98,12 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the group of documents that share 85 percent of their three-word shingles with each other."""
     return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, similarity=85)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    docs = _table(spark, data_dir, "documents")
+    found = personal_data(docs, fit_candidates(docs))
+    said = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.stop)), ",")
+    count = lambda kind: F.size(F.filter("base", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k) for k in PATTERNS], F.sha2(said("base"), 256).alias("base_sha256"), said("spans").alias("spans"))
