@@ -5,12 +5,12 @@ gives two signature values, its minimum and its maximum, at the price of one.
 Groups of values form bands, and documents that agree in a band are
 candidates. Documents with equal sets are joined at once and go on as one.
 
-Candidates are compared in rounds. In every bucket of agreeing documents a few
-hubs are compared with all others that are not yet connected with them, and
-then leave the bucket. A large group of copies is so connected by about as many
-comparisons as it has members, and a bucket is done when all that is left in it
-is one component or nothing. No pair is left out: each either has been compared
-or is already connected.
+Candidates are compared in rounds, so that a group's pairs are never listed.
+Every bucket of agreeing documents has a hub, the document that agrees with most
+others, and its members are compared with the hub alone. Two of them that are
+similar, but not both to the hub, must share shingles that the hub lacks. Those
+shingles form the next round's buckets. Rounds end when every bucket lies within
+one component, and no similar pair has been passed over.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
@@ -33,6 +33,8 @@ _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049B
 
 PERMUTATIONS = 32
 BAND = 4  # values in a band: 16 bands of two permutations' minima and maxima
+_SMALL = 32
+_ALL = -1  # stands for the size of a bucket's smallest document where nothing is left to compare
 _FACTORS = (np.random.default_rng(17).integers(1, 1 << 31, PERMUTATIONS, np.uint32) * 2 + 1).astype(np.uint32)
 
 
@@ -90,92 +92,106 @@ def _shingle_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text, size).tobytes() for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "set"])
 
     return run
 
 
-def _confirm(similarity: int):
-    """Keep pairs whose sets share ``similarity`` percent of their union or more."""
+def _compare(similarity: int):
+    """Compare documents with their hubs: whether they are similar, and which shingles to go on with.
 
-    def similar(a: bytes, b: bytes) -> bool:
-        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        if 100 * min(len(x), len(y)) < similarity * max(len(x), len(y)):
-            return False
-        both = np.concatenate([x, y])
-        both.sort(kind="stable")  # two sorted runs: a merge
-        common = int((both[1:] == both[:-1]).sum())
-        return 100 * common >= similarity * (len(both) - common)
+    Any document that x is similar to has at least ``size`` shingles, so it shares at least
+    ``need`` with x outside the hub, and of x's shingles there, in order, the last ``need - 1``
+    can be left out: a shared one remains. Where the hub covers so much of x that ``need`` is
+    not positive, x also goes on with a shingle, 0, that all such documents have in common.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = [similar(a, b) for a, b in zip(batch.column("a_set").to_pylist(), batch.column("b_set").to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+            similar, beyond = [], []
+            for a, b, least in zip(*[batch.column(c).to_pylist() for c in ("hub_set", "set", "least")]):
+                hub, own = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+                at = np.minimum(np.searchsorted(hub, own), len(hub) - 1)
+                rest = own[hub[at] != own]
+                common = len(own) - len(rest)
+                similar.append(100 * common >= similarity * (len(own) + len(hub) - common))
+                if least == _ALL:
+                    beyond.append([])
+                    continue
+                size = max(least, -(-similarity * len(own) // 100))
+                need = -(-similarity * (len(own) + size) // (100 + similarity)) - common
+                rest = rest[: max(0, len(rest) - max(need, 1) + 1)].view(np.int64)
+                beyond.append(rest if need > 0 else np.append(rest, 0))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("hub"), batch.column("id"), pa.array(similar, pa.bool_()), pa.array(beyond, pa.list_(pa.int64()))],
+                names=["hub", "id", "similar", "beyond"],
+            )
 
     return run
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """Members of buckets that hold more than one component, with the bucket's ``size``."""
-    several = (
-        members.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low != high")
-        .select("bucket", "size")
-    )
-    return stored(members.join(several, "bucket"), "near_duplicates")
-
-
-def _hubs(members: DataFrame, turn: int) -> DataFrame:
-    """The members that are compared with the rest of their bucket in this turn.
+def _compared_with(members: DataFrame, turn: int) -> DataFrame:
+    """``hub``, ``id`` and the size ``least`` of the smallest document, for buckets of more than one component.
 
-    All of a small bucket, one of a large one, four times as many in each later
-    turn; those of small components first, so that a few strays beside a large
-    group are settled at once.
+    The hub is the member that shares buckets with most others. In the first turn, a
+    bucket takes over the best hub of its members' other buckets, so a whole group has one.
+    Later, small buckets are settled at once, each member with each; what counts as small
+    grows with every turn, so that the turns come to an end.
     """
+    buckets = members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.min("n").alias("least"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.bit_xor(F.xxhash64("id")).alias("who"),
+    )
+    # Of buckets with the same members one is enough.
+    several = buckets.where("low != high").groupBy("who", "size").agg(F.min(F.struct("bucket", "least")).alias("b"))
+    several = several.select("b.bucket", "size", "b.least")
+    rows = stored(members.join(several, "bucket").select("bucket", "id", "n", "size", "least"), "near_duplicates")
     if turn:
-        sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("share"))
-        members = members.join(sizes, ["bucket", "component"])
-    else:
-        members = members.withColumn("share", F.lit(1))
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("share", "id"))
-    most = F.greatest(F.lit(1), F.floor(F.lit(64) / F.col("size"))) * 4**turn
-    # The first limit is a constant, so every task drops the bulk of a large bucket before the shuffle.
-    return members.withColumn("rank", rank).where(F.col("rank") <= 32 * 4**turn).where(F.col("rank") <= most).select("bucket", "id", "component")
-
-
-def _linked(texts: DataFrame, members: DataFrame, shingle_words: int, similarity: int) -> DataFrame | None:
-    """Confirmed links ``a``, ``b`` that connect all similar documents sharing a bucket; None without candidates."""
-    links, turn = None, 0
-    members = _open_buckets(members)
-    while not members.isEmpty():
-        hubs = stored(_hubs(members, turn), "near_duplicates")
-        other = hubs.select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-        pairs = stored(
-            members.join(other, "bucket")
-            .where("component != hub_component")
-            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-            .distinct(),
+        most = _SMALL * 4 ** (turn - 1)
+        small = rows.where(F.col("size") <= most)
+        other = small.select("bucket", F.col("id").alias("hub"))
+        others = small.join(other, "bucket").where("id > hub").select("hub", "id", "n", F.lit(_ALL).cast("long").alias("least"))
+        rows = rows.where(F.col("size") > most)
+    ranks = rows.groupBy("id").agg(F.struct(F.sum("size").alias("weight"), F.col("id").alias("hub")).alias("top"))
+    for _ in range(1 if turn else 2):
+        tops = rows.join(ranks, "id").groupBy("bucket").agg(F.max("top").alias("top"))
+        ranks = rows.join(tops, "bucket").groupBy("id").agg(F.max("top").alias("top"))
+    pairs = rows.join(tops, "bucket").select(F.col("top.hub").alias("hub"), "id", "n", "least").where("id != hub")
+    pairs = pairs.union(others) if turn else pairs
+    return stored(pairs.groupBy("hub", "id", "n").agg(F.min("least").alias("least")), "near_duplicates")
+
+
+def _components(texts: DataFrame, members: DataFrame, shingle_words: int, similarity: int) -> DataFrame | None:
+    """``node`` and ``component`` of similar documents among those that share a bucket; None without candidates."""
+    pairs = _compared_with(members.withColumn("component", F.col("id")), 0)
+    if pairs.isEmpty():
+        return None
+    wanted = pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct()
+    sets = texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "id long, set binary")
+    sets, reached, turn = stored(sets, "near_duplicates"), None, 0
+    while not pairs.isEmpty():
+        compared = stored(
+            pairs.join(sets, "id")
+            .join(sets.select(F.col("id").alias("hub"), F.col("set").alias("hub_set")), "hub")
+            .select("hub", "id", "set", "hub_set", "least")
+            .mapInArrow(_compare(similarity), "hub long, id long, similar boolean, beyond array<long>"),
             "near_duplicates",
         )
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = stored(
-            texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "id long, shingles binary"), "near_duplicates"
-        )
-        found = (
-            pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set")), "a")
-            .mapInArrow(_confirm(similarity), "a long, b long")
+        links = compared.where("similar").select(F.col("hub").alias("node"), F.col("id").alias("component"))
+        reached = connected_components(links if reached is None else links.union(reached), "node", "component")
+        members = (
+            compared.select("hub", "id", F.explode("beyond").alias("shingle"))
+            .select(F.xxhash64("hub", "shingle").alias("bucket"), "id")
+            .join(pairs.select("id", "n").distinct(), "id")
+            .join(reached.withColumnRenamed("node", "id"), "id", "left")
+            .withColumn("component", F.coalesce("component", "id"))
         )
-        found = stored(found, "near_duplicates")
-        links = found if links is None else links.union(found)
-        rest = members.join(hubs.select("bucket", "id"), ["bucket", "id"], "left_anti").drop("size", "component")
-        if rest.isEmpty():
-            break
-        reached = connected_components(links, "a", "b").withColumnRenamed("node", "id")
-        members = _open_buckets(rest.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")))
         turn += 1
-    return links
+        pairs = _compared_with(members, turn)
+    return reached
 
 
 def near_duplicates(
@@ -192,12 +208,11 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     signed = stored(texts.mapInArrow(_signatures(shingle_words), "id long, n long, set binary, bands array<long>"), "near_duplicates")
     # Equal sets: the smallest id stands for all of them from here on.
-    first = signed.where("n > 0").groupBy("set").agg(F.min("id").alias("first"), F.any_value("bands").alias("bands")).where("first is not null")
-    members = first.select("first", F.explode("bands").alias("bucket")).withColumnRenamed("first", "id").withColumn("component", F.col("id"))
-    links = _linked(texts, members, shingle_words, similarity)
+    first = signed.where("n > 0").groupBy("set").agg(F.min("id").alias("first"), F.any_value("n").alias("n"), F.any_value("bands").alias("bands")).where("first is not null")
+    members = first.select(F.col("first").alias("id"), "n", F.explode("bands").alias("bucket"))
+    reached = _components(texts, members, shingle_words, similarity)
     groups = first.select("set", "first")
-    if links is not None:
-        reached = connected_components(links, "a", "b")
+    if reached is not None:
         groups = groups.join(reached, F.col("first") == F.col("node"), "left").select("set", F.coalesce("component", "first").alias("first"))
     # Read back from files, so that Spark can split the rows of a set that very many documents have.
     groups = stored(groups, "near_duplicates")
