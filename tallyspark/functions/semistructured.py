@@ -27,9 +27,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # ---------------------------------------------------------------- JSON
 
 
+def json_is_valid(text: Column) -> Column:
+    """True for exactly one JSON document: what follows one would displace the member put after it."""
+    framed = F.concat(F.lit('{"document":'), text, F.lit(',"after document":1}'))
+    return F.coalesce(F.try_variant_get(F.try_parse_json(framed), "$['after document']", "int") == 1, F.lit(False))
+
+
 def json_doc(text: Column) -> Column:
     """Parse JSON text once; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    return F.when(json_is_valid(text), F.try_parse_json(text))
 
 
 def json_scalar(doc: Column, path: str) -> Column:
@@ -42,7 +48,7 @@ def json_scalar(doc: Column, path: str) -> Column:
 
 def json_text_array(text: Column, member: str) -> Column:
     """An array-of-text member of a JSON object; NULL when absent or the text is invalid."""
-    return F.from_json(text, f"`{member}` array<string>")[member]
+    return F.from_json(F.when(json_is_valid(text), text), f"`{member}` array<string>")[member]
 
 
 # ---------------------------------------------------------------- XML

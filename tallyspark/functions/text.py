@@ -13,17 +13,32 @@ from pyspark.sql import functions as F
 _WS = r"[\s\u00A0\u2007\u202F]"
 
 
+# Lower-case characters that case folding still changes, to one character or to several.
+_FOLDED = {c: c.casefold() for c in map(chr, range(0xFFFF)) if c.lower() == c != c.casefold()}
+_ONE = {c: f for c, f in _FOLDED.items() if len(f) == 1}
+_MORE = {c: f for c, f in _FOLDED.items() if len(f) > 1}
+
+
+def fold_case(c: Column) -> Column:
+    """Text as Unicode case folding writes it, so that texts that differ in case only become equal."""
+    low = F.translate(F.lower(c), "".join(_ONE), "".join(_ONE.values()))
+    spelled = low
+    for char, text in _MORE.items():
+        spelled = F.replace(spelled, F.lit(char), F.lit(text))
+    return F.when(low.rlike(f"[{''.join(_MORE)}]"), spelled).otherwise(low)
+
+
 def name_key(c: Column) -> Column:
     """Match key for names compared without case and trailing blanks; accents still count."""
-    return F.lower(F.rtrim(c))
+    return fold_case(F.rtrim(c))
 
 
 def contains_ci(c: Column, text: str) -> Column:
-    return F.lower(c).contains(text.lower())
+    return fold_case(c).contains(text.casefold())
 
 
 def starts_with_ci(c: Column, prefix: str) -> Column:
-    return F.lower(c).startswith(prefix.lower())
+    return fold_case(c).startswith(prefix.casefold())
 
 
 def trim_white(c: Column) -> Column:

@@ -26,7 +26,7 @@ def empty_copy(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def insert_by_columns(target: DataFrame, rows: DataFrame) -> DataFrame:
     """``rows`` aligned to the target's columns by name; unlisted target columns are NULL."""
-    aligned = target.unionByName(rows, allowMissingColumns=True)
+    aligned = target.limit(0).unionByName(rows, allowMissingColumns=True)
     return aligned.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
 
 

@@ -43,8 +43,8 @@ def row_bytes(df: DataFrame) -> int:
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` holds no more than ``rows`` rows; reads at most rows + 1 of them."""
-    return df.limit(rows + 1).count() <= rows
+    """True when ``df`` holds no more than ``rows`` rows. A plain count: every task sends one number."""
+    return df.count() <= rows
 
 
 def broadcast_rows(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> int:
@@ -61,8 +61,6 @@ def bounded(df: DataFrame, rows: int | None = None) -> DataFrame:
 
 
 
-
-
 def expand_upto(df: DataFrame, col: str, hi: int, name: str) -> DataFrame:
     """Fan each row out to every value from ``col`` to ``hi``, as column ``name``.
 

@@ -372,15 +372,10 @@ SELECT customer_id, customer_name FROM trade_customers WHERE customer_id IN (
 
 
 def subquery_correlated_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invoice with its salesperson's full name, looked up by a correlated scalar subquery."""
+    """Every invoice with its salesperson's full name, NULL where no person has the id."""
     inv = read_table(spark, data_dir, "invoices").select("invoice_id", "salesperson_person_id")
-    ppl = read_table(spark, data_dir, "people")
-    name = (
-        ppl.where(F.col("person_id") == F.col("salesperson_person_id").outer())
-        .select("full_name")
-        .scalar()
-    )
-    out = inv.select("invoice_id", "salesperson_person_id", name.alias("salesperson_name"))
+    ppl = read_table(spark, data_dir, "people").select("person_id", F.col("full_name").alias("salesperson_name"))
+    out = inv.join(ppl, F.col("salesperson_person_id") == F.col("person_id"), "left")
     return conform(out, "invoice_id bigint, salesperson_person_id bigint, salesperson_name string")
 
 

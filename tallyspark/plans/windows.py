@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import dotted, month_start, year_third
+from tallyspark.functions.text import fold_case
 from tallyspark.operators.joins import bounded, expand_upto
 from tallyspark.operators.ordering import (
     neighbours,
@@ -294,7 +295,7 @@ def _initial(name) -> F.Column:
 
 
 def _name_order():
-    return [F.lower("stock_item_name"), F.col("stock_item_name"), F.col("stock_item_id")]
+    return [fold_case(F.col("stock_item_name")), F.col("stock_item_name"), F.col("stock_item_id")]
 
 
 def win_row_number_by_initial(spark: SparkSession, data_dir: str, single_task_rows: int | None = None) -> DataFrame:

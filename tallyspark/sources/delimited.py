@@ -5,11 +5,10 @@ Settings that make a round trip exact, each of which was needed:
 * ``UTF-16LE`` with an explicit ``lineSep``: plain ``UTF-16``, or no line
   separator, corrupts or drops rows on read.
 * Blanks are written as they are (the writer trims them by default).
-* NULL is written as an empty unquoted field and the empty string as ``""``;
-  the reader's NULL marker is a control character no value holds, so the
-  quoted empty field stays an empty string.
-* Values holding the separator, quotes or line breaks are quoted, and the
-  reader runs in multi-line mode.
+* NULL is written as a marker in private-use characters, so it stays apart
+  from the empty string.
+* Every value is quoted, since one that ends in part of a long separator
+  could not be told from it, and the reader runs in multi-line mode.
 * Timestamps carry all six fractional digits.
 """
 
@@ -17,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-NULL_MARKER = "\u0000"
+NULL_MARKER = "\ue000null\ue000"
 
 
 def _options(sep: str, encoding: str) -> dict[str, str]:
@@ -28,6 +27,8 @@ def _options(sep: str, encoding: str) -> dict[str, str]:
         "header": "false",
         "quote": '"',
         "escape": '"',
+        "quoteAll": "true",
+        "nullValue": NULL_MARKER,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -49,5 +50,5 @@ def import_delimited(
     Malformed lines fail the load rather than turning into NULL rows.
     """
     opts = _options(sep, encoding)
-    opts.update({"multiLine": "true", "nullValue": NULL_MARKER, "mode": "FAILFAST"})
+    opts.update({"multiLine": "true", "mode": "FAILFAST"})
     return spark.read.schema(schema).options(**opts).csv(path)

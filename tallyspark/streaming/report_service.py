@@ -31,7 +31,7 @@ from tallyspark.functions.semistructured import to_xml_document
 from tallyspark.operators.joins import bounded
 from tallyspark.operators.ordering import with_position
 from tallyspark.plans.requests import REQUEST_TYPE, check_requests
-from tallyspark.sources.tables import SCHEMAS, conform, ddl_fields, read_table
+from tallyspark.sources.tables import SCHEMAS, conform, ddl_fields, read_table, table_path
 from tallyspark.sources.workspace import job_folder
 
 REPLY_COLUMNS = (
@@ -87,9 +87,14 @@ def answer_batch(
     batch: DataFrame, batch_id: int, customers: DataFrame, daily: DataFrame, monthly: DataFrame, out: str
 ) -> None:
     """Answer one micro-batch of de-duplicated messages into a new attempt folder, then commit it."""
+    spark = batch.sparkSession
+    try:
+        if not spark.read.parquet(f"{out}/commits/batch_id={batch_id}").isEmpty():
+            return  # replayed after its commit: what was stored first stays
+    except AnalysisException:  # not committed yet
+        pass
     attempt = f"a{uuid.uuid4().hex}"
     where = f"batch_id={batch_id}/attempt={attempt}"
-    spark = batch.sparkSession
     requests = batch.where(F.col("message_type") == REQUEST_TYPE)
     # The batch is checked once and written; rejects and replies are read from that table,
     # so the stream source and the XML checks are not re-run for each output.
@@ -185,11 +190,11 @@ def report_request_service(spark: SparkSession, data_dir: str, out_dir: str | No
     out = out_dir or job_folder(spark, "report_request_service")
     replies = run_report_service(
         spark,
-        data_dir,
+        # A pattern, since the stream takes no path of a single file; it fits a folder of parts as well.
+        f"{table_path(data_dir, 'report_requests')[:-1]}[t]",
         read_table(spark, data_dir, "trade_customers"),
         read_table(spark, data_dir, "sales_orders"),
         out,
-        file_filter="report_requests.parquet",
     )
     return conform(
         replies, "message_id string, customer_id bigint, begin_date date, end_date date, order_count bigint, reply string"

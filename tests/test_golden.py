@@ -25,7 +25,7 @@ def _one(spark, expr, value, dtype="string"):
 
 
 def test_between_parens(spark):
-    assert _one(spark, text.between_parens, "Tailspin Toys (Gasport, NY)") == "Gasport, NY"
+    assert _one(spark, text.between_parens, "Brightwell Toys (Lakeview, OR)") == "Lakeview, OR"
     assert _one(spark, text.between_parens, "No branch") == "No branch"
     assert _one(spark, text.between_parens, "a (x) b (y)") == "x) b (y"
     assert _one(spark, text.between_parens, ") backwards (") == ") backwards ("
