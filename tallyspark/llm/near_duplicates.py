@@ -34,6 +34,7 @@ _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049B
 PERMUTATIONS = 32
 BAND = 4  # values in a band: 16 bands of two permutations' minima and maxima
 _SMALL = 32
+_SLOTS = 1 << 16  # counters for how common shingles are
 _ALL = -1  # stands for the size of a bucket's smallest document where nothing is left to compare
 _FACTORS = (np.random.default_rng(17).integers(1, 1 << 31, PERMUTATIONS, np.uint32) * 2 + 1).astype(np.uint32)
 
@@ -97,12 +98,37 @@ def _shingle_sets(size: int):
     return run
 
 
-def _compare(similarity: int):
+def _slot(found: np.ndarray) -> np.ndarray:
+    return (found & np.uint64(_SLOTS - 1)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(_SLOTS, np.int64)
+    for batch in batches:
+        for found in batch.column(0).to_pylist():
+            counts += np.bincount(_slot(np.frombuffer(found, np.uint64)), minlength=_SLOTS)
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], names=["slot", "count"])
+
+
+def _how_common(sets: DataFrame) -> np.ndarray:
+    """About how many documents have a shingle, by slot: a table of fixed size, whatever the corpus holds.
+
+    Shingles that share a slot count together, so only those of large groups stand out.
+    """
+    found = sets.select("set").mapInArrow(_slot_counts, "slot int, count long").groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(_SLOTS, np.int64)
+    counts[found.column("slot").to_numpy()] = found.column("count").to_numpy()
+    return counts
+
+
+def _compare(similarity: int, common_slots: np.ndarray):
     """Compare documents with their hubs: whether they are similar, and which shingles to go on with.
 
     Any document that x is similar to has at least ``size`` shingles, so it shares at least
-    ``need`` with x outside the hub, and of x's shingles there, in order, the last ``need - 1``
-    can be left out: a shared one remains. Where the hub covers so much of x that ``need`` is
+    ``need`` with x outside the hub, and of x's shingles there, in a fixed order, the last
+    ``need - 1`` can be left out: a shared one remains. Common shingles come last, so that
+    few documents meet for nothing. Where the hub covers so much of x that ``need`` is
     not positive, x also goes on with a shingle, 0, that all such documents have in common.
     """
 
@@ -120,6 +146,7 @@ def _compare(similarity: int):
                     continue
                 size = max(least, -(-similarity * len(own) // 100))
                 need = -(-similarity * (len(own) + size) // (100 + similarity)) - common
+                rest = rest[np.argsort(common_slots[_slot(rest)], kind="stable")]
                 rest = rest[: max(0, len(rest) - max(need, 1) + 1)].view(np.int64)
                 beyond.append(rest if need > 0 else np.append(rest, 0))
             yield pa.RecordBatch.from_arrays(
@@ -130,13 +157,13 @@ def _compare(similarity: int):
     return run
 
 
-def _compared_with(members: DataFrame, turn: int) -> DataFrame:
+def _compared_with(members: DataFrame, turn: int, similarity: int) -> DataFrame:
     """``hub``, ``id`` and the size ``least`` of the smallest document, for buckets of more than one component.
 
     The hub is the member that shares buckets with most others. In the first turn, a
     bucket takes over the best hub of its members' other buckets, so a whole group has one.
-    Later, small buckets are settled at once, each member with each; what counts as small
-    grows with every turn, so that the turns come to an end.
+    Later, small buckets are settled at once, each member with those of other components and
+    of a size that allows similarity; what counts as small grows with every turn, so that the turns come to an end.
     """
     buckets = members.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("size"),
@@ -148,12 +175,14 @@ def _compared_with(members: DataFrame, turn: int) -> DataFrame:
     # Of buckets with the same members one is enough.
     several = buckets.where("low != high").groupBy("who", "size").agg(F.min(F.struct("bucket", "least")).alias("b"))
     several = several.select("b.bucket", "size", "b.least")
-    rows = stored(members.join(several, "bucket").select("bucket", "id", "n", "size", "least"), "near_duplicates")
+    rows = stored(members.join(several, "bucket").select("bucket", "id", "n", "component", "size", "least"), "near_duplicates")
     if turn:
         most = _SMALL * 4 ** (turn - 1)
         small = rows.where(F.col("size") <= most)
-        other = small.select("bucket", F.col("id").alias("hub"))
-        others = small.join(other, "bucket").where("id > hub").select("hub", "id", "n", F.lit(_ALL).cast("long").alias("least"))
+        other = small.select("bucket", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("reached"))
+        apart = (F.col("id") > F.col("hub")) & (F.col("component") != F.col("reached"))
+        alike = 100 * F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n")
+        others = small.join(other, "bucket").where(apart & alike).select("hub", "id", "n", F.lit(_ALL).cast("long").alias("least"))
         rows = rows.where(F.col("size") > most)
     ranks = rows.groupBy("id").agg(F.struct(F.sum("size").alias("weight"), F.col("id").alias("hub")).alias("top"))
     for _ in range(1 if turn else 2):
@@ -166,18 +195,19 @@ def _compared_with(members: DataFrame, turn: int) -> DataFrame:
 
 def _components(texts: DataFrame, members: DataFrame, shingle_words: int, similarity: int) -> DataFrame | None:
     """``node`` and ``component`` of similar documents among those that share a bucket; None without candidates."""
-    pairs = _compared_with(members.withColumn("component", F.col("id")), 0)
+    pairs = _compared_with(members.withColumn("component", F.col("id")), 0, similarity)
     if pairs.isEmpty():
         return None
     wanted = pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct()
     sets = texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "id long, set binary")
     sets, reached, turn = stored(sets, "near_duplicates"), None, 0
+    common_slots = _how_common(sets)
     while not pairs.isEmpty():
         compared = stored(
             pairs.join(sets, "id")
             .join(sets.select(F.col("id").alias("hub"), F.col("set").alias("hub_set")), "hub")
             .select("hub", "id", "set", "hub_set", "least")
-            .mapInArrow(_compare(similarity), "hub long, id long, similar boolean, beyond array<long>"),
+            .mapInArrow(_compare(similarity, common_slots), "hub long, id long, similar boolean, beyond array<long>"),
             "near_duplicates",
         )
         links = compared.where("similar").select(F.col("hub").alias("node"), F.col("id").alias("component"))
@@ -190,7 +220,7 @@ def _components(texts: DataFrame, members: DataFrame, shingle_words: int, simila
             .withColumn("component", F.coalesce("component", "id"))
         )
         turn += 1
-        pairs = _compared_with(members, turn)
+        pairs = _compared_with(members, turn, similarity)
     return reached
 
 
