@@ -160,8 +160,10 @@ def _compare(similarity: int, common_slots: np.ndarray):
 def _compared_with(members: DataFrame, turn: int, similarity: int) -> DataFrame:
     """``hub``, ``id`` and the size ``least`` of the smallest document, for buckets of more than one component.
 
-    The hub is the member that shares buckets with most others. In the first turn, a
+    In the first turn, the hub is the member that shares buckets with most others, and a
     bucket takes over the best hub of its members' other buckets, so a whole group has one.
+    After that it is the smallest member: a long one could cover many short documents
+    without being similar to any, and would tell nothing about them.
     Later, small buckets are settled at once, each member with those of other components and
     of a size that allows similarity; what counts as small grows with every turn, so that the turns come to an end.
     """
@@ -184,7 +186,8 @@ def _compared_with(members: DataFrame, turn: int, similarity: int) -> DataFrame:
         alike = 100 * F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n")
         others = small.join(other, "bucket").where(apart & alike).select("hub", "id", "n", F.lit(_ALL).cast("long").alias("least"))
         rows = rows.where(F.col("size") > most)
-    ranks = rows.groupBy("id").agg(F.struct(F.sum("size").alias("weight"), F.col("id").alias("hub")).alias("top"))
+    first = F.sum("size") if turn == 0 else -F.min("n")
+    ranks = rows.groupBy("id").agg(F.struct(first.alias("rank"), F.sum("size").alias("weight"), F.col("id").alias("hub")).alias("top"))
     for _ in range(1 if turn else 2):
         tops = rows.join(ranks, "id").groupBy("bucket").agg(F.max("top").alias("top"))
         ranks = rows.join(tops, "bucket").groupBy("id").agg(F.max("top").alias("top"))
