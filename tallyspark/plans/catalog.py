@@ -297,12 +297,12 @@ def item_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def supplier_catalog_full_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Synchronize the catalog with each supplier's latest full feed, suppliers in id order.
 
-    Each name's fate depends only on the full feeds that list it and on
-    which suppliers have a full feed. Per name the listing feeds are
-    gathered (at most one per supplier) and folded in supplier order with
-    ``aggregate``: a listing updates or inserts the row, and a row whose
-    supplier has a full feed that does not list it is deleted when that
-    supplier's turn comes.
+    A name's fate depends only on the full feeds that list it and on which
+    suppliers have a full feed. Until the first listing, each catalog row of
+    the name stands alone: it is deleted if its supplier's feed came before.
+    From then on all rows of the name have the same values, so they are updated
+    or deleted together, and the name is inserted only when none is left. Per
+    name the listings (at most one per supplier) are folded in supplier order.
     """
     path = out_dir or job_folder(spark, "supplier_catalog_full_sync")
     feeds = feeds_once(spark, data_dir).where(F.col("feed_kind") == "full")
@@ -322,45 +322,52 @@ def supplier_catalog_full_sync(spark: SparkSession, data_dir: str, out_dir: str
     )
     chosen = items.withColumn("k", name_key(F.col("item_name")))
     chosen = latest_per_key(chosen, ["feed_supplier_id", "k"], ["position"], ["item_name", *ITEM_VALUES])
-    max_suppliers = 100_000
-    listed = latest.select("supplier_id").limit(max_suppliers + 1).collect()
-    if len(listed) > max_suppliers:
-        raise ValueError("too many suppliers with a full feed to fold per name")
-    fs = sorted(r.supplier_id for r in listed if r.supplier_id is not None)
-
-    events = chosen.groupBy("k").agg(
-        F.sort_array(
-            F.collect_list(F.struct(F.col("feed_supplier_id").alias("s"), "position", "item_name", *ITEM_VALUES))
-        ).alias("events")
+    has_feed = latest.select(F.col("supplier_id"), F.lit(True).alias("covered"))
+
+    def with_covered(df: DataFrame) -> DataFrame:
+        """Whether the row's supplier has a full feed, and so deletes what it doesn't list."""
+        return df.join(has_feed, "supplier_id", "left").withColumn("covered", F.coalesce("covered", F.lit(False)))
+
+    events = (
+        with_covered(chosen)
+        .groupBy("k")
+        .agg(
+            F.sort_array(
+                F.collect_list(
+                    F.struct(F.col("feed_supplier_id").alias("s"), "position", "item_name", "covered", *ITEM_VALUES)
+                )
+            ).alias("events")
+        )
     )
     catalog = read_table(spark, data_dir, "stock_items").withColumn("k", name_key(F.col("stock_item_name")))
-    rows = catalog.alias("t").join(events.alias("e"), F.col("t.k") == F.col("e.k"), "full_outer")
-    fs_arr = F.array(*[F.lit(s) for s in fs]) if fs else F.array().cast("array<int>")
+    first = events.select("k", F.lit(True).alias("listed"), F.col("events")[0]["s"].alias("first_s"))
+    deleted = F.col("covered") & (F.col("listed").isNull() | F.coalesce(F.col("supplier_id") < F.col("first_s"), F.lit(False)))
+    left = with_covered(catalog).join(first, "k", "left").where(~deleted)
+    alive = left.where("listed").select("k", F.lit(True).alias("alive")).distinct()
 
-    value_fields = [F.col(f"t.{c}").cast(t).alias(c) for c, t in ITEM_VALUES.items()]
     init = F.struct(
-        F.col("t.stock_item_id").isNotNull().alias("exists"),
-        F.lit(False).alias("touched"),
+        F.coalesce("alive", F.lit(False)).alias("exists"),
         F.lit(False).alias("inserted"),
+        F.lit(False).alias("covered"),
         F.lit(None).cast("int").alias("prev"),
         F.lit(None).cast("int").alias("ins_s"),
         F.lit(None).cast("int").alias("ins_pos"),
-        F.col("t.stock_item_name").alias("name"),
-        *value_fields,
+        F.lit(None).cast("string").alias("name"),
+        *[F.lit(None).cast(t).alias(c) for c, t in ITEM_VALUES.items()],
     )
 
     def gone(state: Column, upto: Column | None) -> Column:
         sid = state["supplier_id"]
         after_prev = state["prev"].isNull() | (sid > state["prev"])
         before = F.lit(True) if upto is None else sid < upto
-        return state["exists"] & sid.isNotNull() & F.array_contains(fs_arr, sid) & after_prev & before
+        return state["exists"] & state["covered"] & after_prev & before
 
     def step(state: Column, e: Column) -> Column:
         alive = state["exists"] & ~gone(state, e["s"])
         return F.struct(
             F.lit(True).alias("exists"),
-            F.lit(True).alias("touched"),
-            (state["inserted"] & alive | ~alive).alias("inserted"),
+            (state["inserted"] | ~alive).alias("inserted"),
+            e["covered"].alias("covered"),
             e["s"].alias("prev"),
             F.when(alive, state["ins_s"]).otherwise(e["s"]).alias("ins_s"),
             F.when(alive, state["ins_pos"]).otherwise(e["position"]).alias("ins_pos"),
@@ -371,24 +378,22 @@ def supplier_catalog_full_sync(spark: SparkSession, data_dir: str, out_dir: str
     def finish(state: Column) -> Column:
         return state.withField("exists", state["exists"] & ~gone(state, None))
 
-    events_col = F.coalesce(F.col("e.events"), F.array().cast(events.schema["events"].dataType))
     # Kept rows and inserted rows both come from the fold: compute it once.
     folded = _materialized(
         spark,
-        rows.select(F.col("t.*"), F.aggregate(events_col, init, step, finish).alias("st")).where(F.col("st.exists")),
+        events.join(alive, "k", "left").select("k", F.aggregate("events", init, step, finish).alias("st")),
         f"{path}/folded",
     )
-    kept = folded.where(~F.col("st.inserted"))
-    kept_cols = []
-    for name, _ in ddl_fields(CATALOG_COLUMNS):
-        if name in ITEM_VALUES:
-            kept_cols.append(F.col(f"st.{name}").alias(name))
-        elif name == "last_edited_by":
-            kept_cols.append(F.when(F.col("st.touched"), F.lit(1).cast("long")).otherwise(F.col(name)).alias(name))
-        else:
-            kept_cols.append(F.col(name))
-    kept = kept.select(*kept_cols)
-    inserts = folded.where(F.col("st.inserted")).select(
+    listed = F.col("st").isNotNull()
+    kept = left.join(folded, "k", "left").where(~listed | (F.col("st.exists") & ~F.col("st.inserted")))
+    new_values = {c: F.col(f"st.{c}") for c in ITEM_VALUES} | {"last_edited_by": F.lit(1).cast("long")}
+    kept = kept.select(
+        *[
+            F.when(listed, new_values[c]).otherwise(F.col(c)).alias(c) if c in new_values else F.col(c)
+            for c, _ in ddl_fields(CATALOG_COLUMNS)
+        ]
+    )
+    inserts = folded.where("st.exists and st.inserted").select(
         F.col("st.name").alias("new_name"), "st.ins_s", "st.ins_pos", *[F.col(f"st.{c}").alias(c) for c in ITEM_VALUES]
     )
     new_rows = _new_rows(spark, inserts, catalog, [F.col("ins_s"), F.col("ins_pos"), F.col("new_name")])

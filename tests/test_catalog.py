@@ -241,6 +241,24 @@ def test_empty_full_feed_empties_the_supplier(spark, data_root, tmp_path):
     assert all(r.supplier_id != supplier for r in got)
 
 
+def test_full_sync_inserts_no_name_that_another_row_still_holds(spark, tmp_path):
+    import datetime as dt
+
+    values = "".join(f"<{tag}>1</{tag}>" for tag in ("LeadTimeDays", "IsChillerStock", "TaxRate", "UnitPrice"))
+    listing = f'<StockItems><Item Name="mug"><SupplierID>2</SupplierID>{values}</Item></StockItems>'
+    # Made-up feeds: supplier 1 lists nothing, so that its Mug goes; supplier 2 lists a mug, which is then MUG.
+    feeds = [
+        (1, 1, "full", dt.datetime(2024, 1, 1), "one.xml", "<StockItems></StockItems>"),
+        (2, 2, "full", dt.datetime(2024, 1, 1), "two.xml", listing),
+    ]
+    columns = "feed_id bigint, supplier_id int, feed_kind string, received_at timestamp_ntz, file_name string, xml_text string"
+    spark.createDataFrame(feeds, columns).write.parquet(str(tmp_path / "item_feeds.parquet"))
+    items = spark.createDataFrame([(1, "Mug", 1), (2, "MUG", 3)], "stock_item_id bigint, stock_item_name string, supplier_id int")
+    items.write.parquet(str(tmp_path / "stock_items.parquet"))
+    got = catalog.supplier_catalog_full_sync(spark, str(tmp_path)).collect()
+    assert [(r.stock_item_id, r.stock_item_name, r.supplier_id) for r in got] == [(2, "MUG", 2)]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_join_collated_matches_python(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
