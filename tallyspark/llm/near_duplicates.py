@@ -35,7 +35,9 @@ PERMUTATIONS = 32
 BAND = 4  # values in a band: 16 bands of two permutations' minima and maxima
 _SMALL = 32
 _SLOTS = 1 << 16  # counters for how common shingles are
-_ALL = -1  # stands for the size of a bucket's smallest document where nothing is left to compare
+# Stands for the size of a bucket's smallest document where nothing is left to compare. Above every
+# real size, so that a pair that also meets in a bucket with more to compare goes on with that one's.
+_ALL = 1 << 62
 _FACTORS = (np.random.default_rng(17).integers(1, 1 << 31, PERMUTATIONS, np.uint32) * 2 + 1).astype(np.uint32)
 
 

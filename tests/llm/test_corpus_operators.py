@@ -75,6 +75,22 @@ def test_near_duplicates_equal_brute_force(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_a_large_group_at_the_threshold(spark):
+    # 87 of 100 words each: most documents are like a few others only, and seldom like their hub.
+    pick = random.Random(7)
+    kept = np.zeros((500, 100), int)
+    for row in kept:
+        row[pick.sample(range(100), 87)] = 1
+    common = kept @ kept.T
+    alike = 100 * common >= 85 * (2 * 87 - common)
+    want, before = np.arange(500), None
+    while not np.array_equal(want, before):
+        want, before = np.where(alike, want, 500).min(axis=1), want
+    rows = [(i, " ".join(f"w{k}" for k in np.flatnonzero(row))) for i, row in enumerate(kept)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(want.tolist()))
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(1, 60).selectExpr("id as a", "id - 1 as b").union(spark.createDataFrame([(90, 80), (7, 7)], "a long, b long"))
     found = {r.node: r.component for r in connected_components(edges, "a", "b").collect()}
