@@ -1,7 +1,8 @@
 """Removing passages that occur again, within a document or across the corpus.
 
-From every sentence on, the fewest sentences that hold ``min_words`` words
-form a span. Spans are compared by hash over the whole corpus; of equal ones
+From every sentence on, and back from every sentence, the fewest sentences that
+hold ``min_words`` words form a span, so that spans cover a repeated passage up to
+both its ends. Spans are compared by hash over the whole corpus; of equal ones
 the first stays, by document id and place, and the sentences of all others
 are removed.
 """
@@ -24,20 +25,23 @@ _BETWEEN = re.compile(r"((?<=[.!?]) +|\s*\n\s*)")
 
 
 def spans(text: str, min_words: int) -> list[tuple[int, int, int]]:
-    """Hash, first and last sentence of each span of a text, which ends where fewer words are left."""
+    """Hash, first and last sentence of each span of a text; none where the text has fewer words."""
     sentences = _BETWEEN.split(text)[::2]
     sizes = [s.count(" ") + 1 if s else 0 for s in sentences]
-    out, last, words = [], -1, 0
-    for first, size in enumerate(sizes):
-        while words < min_words:
-            last += 1
-            if last == len(sizes):
-                return out
-            words += sizes[last]
-        if size:
-            digest = xxhash.xxh3_64_intdigest(" ".join(sentences[first : last + 1]))
-            out.append((digest - (1 << 63), first, last))
-        words -= size
+    # ``begin`` starts the shortest span that ends at ``last``; from ``free`` on, no sentence has begun a span yet.
+    out, free, begin, words = [], 0, 0, 0
+    for last, size in enumerate(sizes):
+        words += size
+        while words - sizes[begin] >= min_words:
+            words -= sizes[begin]
+            begin += 1
+        if not size or words < min_words:
+            continue
+        for first in range(min(free, begin), begin + 1):
+            if sizes[first]:
+                digest = xxhash.xxh3_64_intdigest(" ".join(sentences[first : last + 1]))
+                out.append((digest - (1 << 63), first, last))
+        free = begin + 1
     return out
 
 

@@ -22,7 +22,7 @@ from tallyspark.llm.near_duplicates import near_duplicates
 from tallyspark.llm.packing import assemble_sequences, pack_documents
 from tallyspark.llm.personal_data import personal_data
 from tallyspark.llm.quality import MEASURES, fit_additive
-from tallyspark.llm.repeated_spans import without_repeated_spans
+from tallyspark.llm.repeated_spans import _BETWEEN, spans, without_repeated_spans
 from tallyspark.llm.toxicity import fit_toxicity, score_toxicity
 from tallyspark.llm.url_filter import judge_urls
 
@@ -126,6 +126,24 @@ def test_repeated_passages_stay_once(spark):
     assert out[0] == texts[0] and out[1].strip() == "Another begins." and [out[i] for i in (2, 3, 4)] == texts[2:]
 
 
+def test_repeated_passage_goes_up_to_a_short_last_sentence(spark):
+    passage = " ".join(" ".join(_prose(n)) + "." for n in (25, 25, 8))
+    texts = [f"{passage} One end.", f"{passage} Another end."]
+    rows = without_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_sentences) for r in rows} == {0: (texts[0], 0), 1: ("Another end.", 3)}
+
+
+def test_spans_begin_and_end_at_every_sentence():
+    sizes = [_RANDOM.choice([0, 1, 3, 8, 12, 25]) for _ in range(300)]
+    text = "\n".join(" ".join(_prose(n)) for n in sizes)
+    sizes = [s.count(" ") + 1 if s else 0 for s in _BETWEEN.split(text)[::2]]
+    enough = [(a, b) for a in range(len(sizes)) for b in range(a, len(sizes)) if sizes[a] and sizes[b] and sum(sizes[a : b + 1]) >= 20]
+    ahead = {a: (a, b) for a, b in reversed(enough)}
+    back = {b: (a, b) for a, b in enough}
+    found = [(a, b) for _, a, b in spans(text, 20)]
+    assert len(found) == len(set(found)) and set(found) == {*ahead.values(), *back.values()}
+
+
 def test_personal_data_places(spark):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
