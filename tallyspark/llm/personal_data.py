@@ -3,10 +3,12 @@
 E-mail and IP addresses, card and phone numbers in standard form are found by
 pattern and check digits. Wider patterns then propose whatever looks similar,
 such as a card number with a wrong digit or an address written with "(at)".
-Gradient-boosted trees, trained on the corpus itself with the standard finds
-as examples, judge them by format and context, and a threshold that keeps the
-wanted precision on examples not trained on selects what to report. Everything
-runs as column expressions; the trees are turned into one.
+Gradient-boosted trees judge them by format and context. They learn from the
+corpus itself: its standard finds, rewritten into the wider forms, are the
+positive examples, and neutral numbers and words in the same places, such as
+dates and prices, the negative ones. A threshold that keeps the wanted precision
+on examples not trained on selects what to report. Everything runs as column
+expressions; the trees are turned into one.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ PATTERNS = {
 _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _CANDIDATES = {
     "number": r"\+?[0-9](?:[\x20.()/-]{0,2}[0-9]){6,18}",
-    "address": r"[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]{1,64}(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]{1,64}){1,8}",
+    "address": r"[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]{1,64}(?:(?:\.|\x20\.\x20|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]{1,64}){1,8}",
 }
 _CONTEXT = 24  # characters before a candidate that count as its context
 FEATURES = ["digits", "marks", "letters", "plus", "at_sign", "groups", "glued_left", "glued_right", "named", "quoted"]
@@ -61,7 +63,7 @@ _VALID = {
 
 
 def _with_spans(texts: DataFrame) -> DataFrame:
-    """Add ``base``, the spans in standard form by kind and place, and ``candidates`` that touch none of them."""
+    """Add ``base``, the spans in standard form by kind and place, and ``_wide``, the candidates."""
     out = texts
     for kind, pattern in PATTERNS.items():
         found = F.expr(_found("_text", pattern, kind))
@@ -74,6 +76,10 @@ def _with_spans(texts: DataFrame) -> DataFrame:
     return out
 
 
+# Candidates that touch no find in standard form.
+_FREE = "filter(_wide, x -> not exists(base, b -> b.start < x.stop and x.start < b.stop))"
+
+
 def _features(spans: str) -> str:
     """SQL that adds the features of each span, from its format and its surroundings."""
     before = f"lower(substring(_text, greatest(x.start - {_CONTEXT} + 1, 1), least(x.start, {_CONTEXT})))"
@@ -85,6 +91,46 @@ def _features(spans: str) -> str:
         int({before} rlike 'card|phone|call|tel|mail|contact|address|konto|carte|tarjeta'), int({before} rlike '["=]\\\\s*$'))))"""
 
 
+# A number that depends on the span ``x`` alone, to vary examples by.
+_VARIED = "pmod(xxhash64(x.said, x.start), 1000000007)"
+_DIGITS = "lpad(string(pmod(xxhash64(x.start, x.said), 1000000000000000)), 15, '3')"
+# A standard find in a form that the patterns for standard forms miss.
+_REWRITTEN = f"""case x.kind
+    when 'email' then concat(substring_index(x.said, '@', 1), element_at(array(' (at) ', '(at)', '[at]', ' @ '), int({_VARIED} % 4) + 1),
+        replace(substring_index(x.said, '@', -1), '.', element_at(array(' (dot) ', '(dot)', '[dot]', '.'), int({_VARIED} % 4) + 1)))
+    when 'phone' then if({_VARIED} % 2 = 0, substring(x.said, 2), replace(translate(substring(x.said, 2), '()', ''), ' ', '-'))
+    else concat(left(x.said, length(x.said) - 1), (int(right(x.said, 1)) + 1 + {_VARIED} % 9) % 10) end"""
+# Dates, spans of years, counts, times in milliseconds, book numbers, decimals, dotted numbers and prices.
+_NEUTRAL = f"""element_at(transform(array({_DIGITS}), d -> element_at(array(
+    concat('20', left(d, 2), '-0', substring(d, 3, 1), '-1', substring(d, 4, 1)),
+    concat('20', left(d, 2), '-0', substring(d, 3, 1), '-1', substring(d, 4, 1), ' 1', substring(d, 5, 1)),
+    concat('1', left(d, 1), '.0', substring(d, 2, 1), '.20', substring(d, 3, 2)),
+    concat('19', left(d, 2), '-20', substring(d, 3, 2)),
+    left(d, 7 + int({_VARIED} % 6)),
+    concat('1', left(d, 12)),
+    concat('978-', left(d, 1), '-', substring(d, 2, 2), '-', substring(d, 4, 6), '-', substring(d, 10, 1)),
+    concat(left(d, 5), '.', substring(d, 6, 3)),
+    concat('9', left(d, 2), '.', substring(d, 3, 3), '.', substring(d, 6, 2), '.', substring(d, 8, 3)),
+    concat(translate(left(d, 3 + int({_VARIED} % 7)), '0123456789', 'aeinorstlu'), ' @ ', substring(d, 11, 2), '.', substring(d, 13, 2))
+    ), int({_VARIED} % 10) + 1)), 1)"""
+
+
+def _examples() -> str:
+    """SQL for the examples of a text, with their features ``f``, text ``said`` and ``label``.
+
+    Pieces of longer words, as in keys and checksums, are negative examples too, those of the
+    text and the positive examples as if glued to a word. Other candidates are none: they may
+    be just what is to be found.
+    """
+    changed = lambda said: f"x -> named_struct('kind', x.kind, 'start', x.start, 'stop', x.stop, 'said', {said})"
+    labelled = lambda spans, label: f"transform({spans}, c -> named_struct('f', c.f, 'said', c.span.said, 'label', double({label})))"
+    positive = _features(f"transform(filter(base, x -> x.kind != 'ip'), {changed(_REWRITTEN)})")
+    neutral = _features(f"transform(base, {changed(_NEUTRAL)})")
+    glued = f"transform({positive}, c -> named_struct('span', c.span, 'f', transform(c.f, (v, i) -> if(i = 6 + c.span.start % 2, 1, v))))"
+    pieces = f"filter({_features(_FREE)}, c -> c.f[6] + c.f[7] > 0)"
+    return f"concat({labelled(positive, 1)}, {labelled(neutral, 0)}, {labelled(glued, 0)}, {labelled(pieces, 0)})"
+
+
 def _tree_sql(node) -> str:
     """One regression tree as nested CASE expressions over the feature array ``c.f``."""
     if node.subtreeDepth() == 0:
@@ -96,21 +142,16 @@ def _tree_sql(node) -> str:
 def fit_candidates(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.98, text_col: str = "text") -> str | None:
     """SQL that tells whether a candidate ``c`` is personal data, learned from at most about ``sample_docs`` texts.
 
-    Candidates that coincide with a find in standard form are positive examples, the
-    others negative ones. None without examples of both, or where no threshold reaches
-    the wanted ``precision`` on the examples held out.
+    None without finds in standard form to learn from, or where no threshold reaches the
+    wanted ``precision`` on the examples held out.
     """
     texts = docs.select(F.col(text_col).alias("_text")).where(F.col("_text").rlike("[0-9@]"))
     share = int(min(1.0, sample_docs / max(1, docs.count())) * 1_000_000)
     sample = texts.where(F.pmod(F.xxhash64("_text", F.lit(3)), F.lit(1_000_000)) < share)
     rows = (
         _with_spans(sample)
-        .select("base", F.explode(F.expr(_features("_wide"))).alias("c"))
-        .selectExpr(
-            "c.f as f",
-            "double(exists(base, b -> b.start < c.span.stop and c.span.start < b.stop)) as label",
-            "pmod(xxhash64(c.span.said), 4) = 0 as held_out",
-        )
+        .select(F.explode(F.expr(_examples())).alias("c"))
+        .selectExpr("c.f as f", "c.label as label", "pmod(xxhash64(c.said), 4) = 0 as held_out")
         .select("label", "held_out", *[F.col("f")[i].cast("double").alias(name) for i, name in enumerate(FEATURES)])
     )
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select("label", "held_out", "features").cache()
@@ -149,9 +190,8 @@ def personal_data(docs: DataFrame, judge: str | None, id_col: str = "doc_id", te
     out = _with_spans(texts)
     if judge is None:
         return out.select("doc_id", "base", F.col("base").alias("spans"))
-    free = "filter(_wide, x -> not exists(base, b -> b.start < x.stop and x.start < b.stop))"
     kind = "case when c.f[4] = 1 or c.f[2] > 0 then 'email' when c.f[0] >= 13 then 'card' else 'phone' end"
-    extra = f"""transform(filter({_features(free)}, c -> {judge}),
+    extra = f"""transform(filter({_features(_FREE)}, c -> {judge}),
         c -> named_struct('kind', {kind}, 'start', c.span.start, 'stop', c.span.stop, 'said', c.span.said))"""
     order = "array('email', 'ip', 'card', 'phone')"
     both = f"""array_sort(concat(base, {extra}), (a, b) -> case

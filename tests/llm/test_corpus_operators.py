@@ -20,7 +20,7 @@ from tallyspark.llm.exact_duplicates import exact_duplicates, without_exact_dupl
 from tallyspark.llm.licenses import detect
 from tallyspark.llm.near_duplicates import near_duplicates
 from tallyspark.llm.packing import assemble_sequences, pack_documents
-from tallyspark.llm.personal_data import personal_data
+from tallyspark.llm.personal_data import fit_candidates, personal_data
 from tallyspark.llm.quality import MEASURES, fit_additive
 from tallyspark.llm.repeated_spans import _BETWEEN, spans, without_repeated_spans
 from tallyspark.llm.toxicity import fit_toxicity, score_toxicity
@@ -156,6 +156,25 @@ def test_personal_data_places(spark):
         assert [(s.kind, s.start, s.stop) for s in row.base] == want
 
 
+def test_personal_data_in_other_forms(spark):
+    # All names and numbers are made up for the test.
+    def text(i):
+        a, b = _RANDOM.randrange(100, 1000), _RANDOM.randrange(1000, 10_000)
+        card = f"4{a}{b}{b}{a}"
+        last = next(d for d in "0123456789" if sum(int(c) if k % 2 == 0 else sum(divmod(2 * int(c), 10)) for k, c in enumerate((card + d)[::-1])) % 10 == 0)
+        said = [f"{_WORDS[i]}.{a}@mail.example.org", f"+1 ({a}) 555-{b}", card + last][i % 3]
+        return " ".join([*_prose(5), said, *_prose(5)])
+
+    judge = fit_candidates(spark.createDataFrame([(i, text(i)) for i in range(450)], "doc_id long, text string"))
+    wanted = [("email", "jane.doe (at) example (dot) org"), ("phone", "1 (212) 555-0187"), ("card", "4111111111111112")]
+    neutral = ["on 2024-03-15 we", "from 1998-2004 on", "for beans @ 12.50 each", "key ab1234567890123456cd"]
+    texts = [*[f"so write {said} for more. Then" for _, said in wanted], *neutral]
+    rows = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), judge).collect()
+    assert all(r.base == [] for r in rows)
+    found = {r.doc_id: [(s.kind, s.said) for s in r.spans] for r in rows}
+    assert found == {i: [x] for i, x in enumerate(wanted)} | {i: [] for i in range(3, len(texts))}
+
+
 def test_licenses():
     words, starts, base, spans, score = detect("Released under CC BY-NC 4.0. All rights reserved")
     assert (words, starts, base) == (10, [2, 7], ["cc-by", "reserved"]) and score == 1.0
