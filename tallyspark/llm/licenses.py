@@ -89,7 +89,7 @@ def rules() -> list[tuple[str, bytes, re.Pattern, float]]:
     for label, keyword, name, versions in FAMILIES:
         for version in sorted(versions, reverse=True):
             said = rf"(?:{name})(?: version| v)? v?{version.replace('.', ' ').removesuffix(' 0')}(?: 0)?"
-            add(f"{label}-{version}-or-later", keyword, rf"{said} or (?:\(at your option\) )?(?:any )?(?:later|newer)", 1.0)
+            add(f"{label}-{version}-or-later", keyword, rf"{said} or (?:at your option )?(?:any )?(?:later|newer)", 1.0)
             add(f"{label}-{version}-only", keyword, rf"{said} only", 1.0)
             add(f"{label}-{version}", keyword, said, 0.95)
     for terms, name in sorted(CC_TERMS.items(), key=lambda t: -len(t[0])):

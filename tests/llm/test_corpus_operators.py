@@ -179,6 +179,7 @@ def test_licenses():
     words, starts, base, spans, score = detect("Released under CC BY-NC 4.0. All rights reserved")
     assert (words, starts, base) == (10, [2, 7], ["cc-by", "reserved"]) and score == 1.0
     assert [s[0] for s in spans] == ["cc-by-nc-4.0", "reserved"]
+    assert [s[0] for s in detect("GPL version 2 or (at your option) any later version")[3]] == ["gpl-2-or-later"]
     assert detect("") == (0, [], [], [], 0.0)
 
 
