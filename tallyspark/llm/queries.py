@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.decontamination import benchmark_leaks
 from tallyspark.llm.exact_duplicates import exact_duplicates
+from tallyspark.llm.lexical_search import build_index, search
 from tallyspark.llm.licenses import scan_licenses
 from tallyspark.llm.near_duplicates import near_duplicates
 from tallyspark.llm.packing import pack_documents
 from tallyspark.llm.personal_data import PATTERNS, fit_candidates, personal_data
 from tallyspark.llm.quality import fit_quality, score_quality
+from tallyspark.llm.quality_rules import quality_rules
 from tallyspark.llm.repeated_spans import without_repeated_spans
+from tallyspark.llm.stored import stored
 from tallyspark.llm.toxicity import fit_toxicity, score_toxicity
 from tallyspark.llm.url_filter import judge_urls, page_links
+from tallyspark.llm.vector_codes import encode, fit_codebooks
+from tallyspark.operators.joins import bounded
 from tallyspark.sources.tables import table_path
 
 
@@ -107,3 +112,24 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     said = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.stop)), ",")
     count = lambda kind: F.size(F.filter("base", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *[count(k) for k in PATTERNS], F.sha2(said("base"), 256).alias("base_sha256"), said("spans").alias("spans"))
+
+
+def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of words, symbols and repeats in every document, and whether they are usual for its language and source."""
+    return quality_rules(_table(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight bytes for every embedding, with what they lose of it, alone and over all embeddings of its label."""
+    vectors = _table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    codes = stored(encode(vectors, codebooks, keep=["vec_id", "label"]), "vector_codes")
+    of_label = bounded(codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")))
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks.sha256).alias("codebooks_sha256")
+    )
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents whose words fit each benchmark item best."""
+    return search(build_index(_table(spark, data_dir, "documents")), _table(spark, data_dir, "benchmark"))
