@@ -12,8 +12,7 @@ parser, and every XPath read sits behind that check.
 from __future__ import annotations
 
 import sys
-
-import xml.etree.ElementTree as ET
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -27,15 +26,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # ---------------------------------------------------------------- JSON
 
 
-def json_is_valid(text: Column) -> Column:
-    """True for exactly one JSON document: what follows one would displace the member put after it."""
-    framed = F.concat(F.lit('{"document":'), text, F.lit(',"after document":1}'))
-    return F.coalesce(F.try_variant_get(F.try_parse_json(framed), "$['after document']", "int") == 1, F.lit(False))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _framed(text: Column) -> Column:
+    """The text as first member of an array of two: anything but one whole document breaks or displaces the second."""
+    return F.concat(F.lit("["), text, F.lit(',{"after document":1}]'))
 
 
 def json_doc(text: Column) -> Column:
-    """Parse JSON text once; NULL when the text is not valid JSON."""
-    return F.when(json_is_valid(text), F.try_parse_json(text))
+    """Parse JSON text once; NULL when the text is not exactly one valid JSON document."""
+    both = F.try_parse_json(_framed(text))
+    whole = (F.try_variant_get(both, "$[1]['after document']", "int") == 1) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def json_members(text: Column, members: str) -> Column:
+    """Members of a JSON object, given as a DDL list, in one parse; NULL when the text is not exactly one valid document."""
+    both = F.from_json(_framed(text), f"array<struct<{members}, `after document`: int>>", _STRICT)
+    return F.when((F.size(both) == 2) & (F.get(both, 1)["after document"] == 1), F.get(both, 0))
 
 
 def json_scalar(doc: Column, path: str) -> Column:
@@ -48,19 +57,29 @@ def json_scalar(doc: Column, path: str) -> Column:
 
 def json_text_array(text: Column, member: str) -> Column:
     """An array-of-text member of a JSON object; NULL when absent or the text is invalid."""
-    return F.from_json(F.when(json_is_valid(text), text), f"`{member}` array<string>")[member]
+    return json_members(text, f"`{member}`: array<string>")[member]
 
 
 # ---------------------------------------------------------------- XML
 
 
 def _root_tag(text: str | None) -> str | None:
+    """The root element's name, from a pass over the document that keeps nothing else of it."""
     if text is None:
         return None
+    names = []
+    parser = expat.ParserCreate(namespace_separator="}")
+
+    def first(name: str, _) -> None:
+        names.append("{" + name if "}" in name else name)
+        parser.StartElementHandler = None
+
+    parser.StartElementHandler = first
     try:
-        return ET.fromstring(text).tag
-    except (ET.ParseError, ValueError):
+        parser.Parse(text, True)
+    except (expat.ExpatError, ValueError):
         return None
+    return names[0]
 
 
 def _root_tags(texts: pd.Series) -> pd.Series:

@@ -8,11 +8,12 @@ caller writes to a new location.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.joins import bounded
 from tallyspark.operators.ordering import with_position
 
 # Largest n removed by a broadcast anti-join of the first n keys.
@@ -33,11 +34,11 @@ def insert_by_columns(target: DataFrame, rows: DataFrame) -> DataFrame:
 def insert_with_identity(target: DataFrame, rows: DataFrame, id_col: str, order) -> DataFrame:
     """``rows`` numbered with surrogate ids that continue after the target's largest id, in ``order``.
 
-    The numbering is distributed (see ``with_position``); only the current
-    maximum id travels to the driver.
+    The numbering is distributed at every size (see ``with_position``); only the
+    current maximum id and the rows per partition travel to the driver.
     """
     top = target.agg(F.max(id_col)).first()[0] or 0
-    numbered = with_position(rows, list(order), "_pos")
+    numbered = with_position(rows, list(order), "_pos", single_task_rows=0)
     return numbered.withColumn(id_col, (F.lit(top) + F.col("_pos")).cast("long")).drop("_pos")
 
 
@@ -72,25 +73,42 @@ def update_with_output(
     return next_df, changes
 
 
-def merge_sync(target: DataFrame, source: DataFrame, keys: Sequence[str], delete_missing: bool = True) -> DataFrame:
-    """Full synchronization: matched rows take the source's values, source-only rows are
-    inserted, target-only rows are deleted (kept when ``delete_missing`` is false).
+def merge_with_output(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What a full synchronization does to every row of either table, from one outer join.
+
+    Columns: the ``keys``, ``action`` ('update', 'insert' or 'delete'), and the target's other
+    columns as the structs ``before`` (null for inserts) and ``after`` (null for deletes). A
+    matched row takes the source's value in every column that both have. Both the next table
+    and the report of changes can be read from the result, so store it before using it twice.
 
-    Presence flags, not key tests, mark the sides, so NULL keys never match.
+    Presence flags, not key tests, mark the sides, so NULL keys never match. A target row that
+    several source rows match comes once for each of them; see ``ambiguous_keys``.
     """
     t = target.withColumn("_in_t", F.lit(True)).alias("t")
-    s = bounded(source.withColumn("_in_s", F.lit(True))).alias("s")
-    cond = None
-    for k in keys:
-        c = F.col(f"t.{k}") == F.col(f"s.{k}")
-        cond = c if cond is None else cond & c
-    joined = t.join(s, cond, "full_outer")
+    s = source.withColumn("_in_s", F.lit(True)).alias("s")
+    joined = t.join(s, reduce(and_, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]), "full_outer")
+    in_t, in_s = F.col("_in_t").isNotNull(), F.col("_in_s").isNotNull()
+    values = [c for c in target.columns if c not in keys]
+    taken = {c: F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) if c in source.columns else F.col(f"t.{c}") for c in values}
+    return joined.select(
+        *[F.coalesce(f"t.{k}", f"s.{k}").alias(k) for k in keys],
+        F.when(in_t & in_s, F.lit("update")).when(in_s, F.lit("insert")).otherwise(F.lit("delete")).alias("action"),
+        F.when(in_t, F.struct(*[F.col(f"t.{c}") for c in values])).alias("before"),
+        F.when(in_s, F.struct(*[taken[c].alias(c) for c in values])).alias("after"),
+    )
+
+
+def ambiguous_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys that several source rows share: a merge could not tell which of them a target row should take."""
+    rows = source.select(*keys).dropna()
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("source_rows")).where("source_rows > 1")
+
+
+def merge_sync(target: DataFrame, source: DataFrame, keys: Sequence[str], delete_missing: bool = True) -> DataFrame:
+    """The next target table: matched rows take the source's values, source-only rows are
+    inserted, target-only rows are deleted (kept when ``delete_missing`` is false)."""
+    merged = merge_with_output(target, source, keys)
     if delete_missing:
-        joined = joined.where(F.col("_in_s").isNotNull())
-    cols = []
-    for c in target.columns:
-        if c in source.columns:
-            cols.append(F.when(F.col("_in_s").isNotNull(), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-        else:
-            cols.append(F.col(f"t.{c}").alias(c))
-    return joined.select(*cols)
+        merged = merged.where("action != 'delete'")
+    last = F.coalesce("after", "before")
+    return merged.select(*[F.col(c) if c in keys else last[c].alias(c) for c in target.columns])

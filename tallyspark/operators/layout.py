@@ -71,11 +71,44 @@ def range_stats(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def write_clustered(df: DataFrame, cols: Sequence[str], path: str, partition_col: str | None = None) -> None:
-    """Write ``df`` range partitioned and sorted on ``cols`` so Parquet min/max statistics
-    let a lookup on those columns skip most files and row groups."""
-    laid = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    writer = laid.write
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+_SAMPLE = 10_000  # rows that the shares of a column are estimated from
+_SHARES = 64
+
+
+def _share_numbers(df: DataFrame, cols: Sequence[str]) -> list[tuple[Column, int]]:
+    """For each column, the number of the share that a value lies in, and the number of bits of such numbers.
+
+    Shares hold about equally many rows. Their limits come from a sample chosen by
+    a hash of the row, so a rerun lays rows out the same way.
+    """
+    sample = df.orderBy(F.xxhash64(*df.columns)).limit(_SAMPLE).select(*cols).collect()
+    out = []
+    for i, c in enumerate(cols):
+        values = sorted(r[i] for r in sample if r[i] is not None)
+        limits = sorted({values[k * len(values) // _SHARES] for k in range(1, _SHARES)} - set(values[:1])) if values else []
+        number = F.size(F.filter(F.array(*map(F.lit, limits)), lambda x: x <= F.col(c))) if limits else F.lit(0)
+        out.append((F.when(F.col(c).isNull(), 0).otherwise(number), len(limits).bit_length()))
+    return out
+
+
+def _interleaved(numbers: Sequence[tuple[Column, int]]) -> Column:
+    """One number from the bits of several, the highest bits of each first."""
+    z = F.lit(0).cast("long")
+    for level in range(max((bits for _, bits in numbers), default=0)):
+        for number, bits in numbers:
+            if level < bits:
+                z = F.shiftleft(z, 1).bitwiseOR(F.shiftright(number, bits - 1 - level).bitwiseAND(F.lit(1)).cast("long"))
+    return z
+
+
+def write_interleaved(df: DataFrame, cols: Sequence[str], path: str, spread: str, files: int | None = None) -> None:
+    """Write ``df`` so that a lookup on any of ``cols``, alone or together, can skip most files and row groups.
+
+    A plain sort serves its first column only. Here rows are ordered by the interleaved
+    bits of all columns' places, so every file covers a narrow range of each. Very many
+    rows that agree in all ``cols`` are split over files by the column ``spread``.
+    """
+    laid = df.withColumn("_z", _interleaved(_share_numbers(df, cols)))
+    order = ["_z", *cols, spread]
+    laid = laid.repartitionByRange(files, *order) if files else laid.repartitionByRange(*order)
+    laid.sortWithinPartitions(*order).drop("_z").write.parquet(path)

@@ -18,6 +18,7 @@ on the map side for the same reason.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,12 +44,9 @@ def with_position(
     tagged = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
     # Materialize once so the counts and the rows come from the same sorted layout.
     tagged = tagged.checkpoint(eager=True).withColumn("_part", F.shiftright("_row_id", _ROW_BITS))
-    offsets = (
-        tagged.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_offset", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
-        .select("_part", "_offset")
-    )
+    sizes = sorted(tuple(r) for r in tagged.groupBy("_part").count().collect())  # one row per partition
+    ends = accumulate(n for _, n in sizes)
+    offsets = df.sparkSession.createDataFrame([(part, end - n) for (part, n), end in zip(sizes, ends)], "_part long, _offset long")
     local = F.col("_row_id") - F.shiftleft(F.col("_part"), _ROW_BITS)
     return (
         tagged.join(F.broadcast(offsets), "_part")
@@ -64,16 +62,18 @@ def neighbours(
     offset: int,
     name: str,
     default,
+    onto: DataFrame | None = None,
 ) -> DataFrame:
     """Value of the row ``offset`` places later (negative: earlier) in a numbered table.
 
     A self equi-join on position, so it scales like any join, unlike a global
-    lead/lag window.
+    lead/lag window. The value is added to ``onto``, the numbered table itself
+    unless given: a table that already got other neighbours.
     """
     other = numbered.select(
         (F.col(position) - F.lit(offset)).alias(position), F.col(value).alias(name)
     )
-    joined = numbered.join(other, position, "left")
+    joined = (onto or numbered).join(other, position, "left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit(default)))
 
 

@@ -1,11 +1,12 @@
-"""Bulk export and load of sales orders through delimited UTF-16 text."""
+"""Sales orders in bulk: through delimited UTF-16 text, and as a new stored table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.sources.catalog import create_table_as
 from tallyspark.sources.delimited import export_delimited, import_delimited
-from tallyspark.sources.tables import SCHEMAS, conform, read_table
+from tallyspark.sources.tables import SCHEMAS, conform, read_table, table_path
 from tallyspark.sources.workspace import job_folder
 
 
@@ -37,3 +38,13 @@ def order_bulk_load(
 # The loaded table is the exported table, row for row.
 ORDER_BULK_LOAD_SQL = "SELECT * FROM sales_orders"
 
+
+
+def orders_as_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All sales orders as a new stored table, its columns and types taken from the query, read back."""
+    path = out_dir or job_folder(spark, "orders_as_table")
+    orders = spark.read.parquet(table_path(data_dir, "sales_orders"))
+    return create_table_as(orders, "sales_orders_copy", path, database="trade_copies")
+
+
+ORDERS_AS_TABLE_SQL = "SELECT * FROM sales_orders"

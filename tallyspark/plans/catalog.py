@@ -10,6 +10,8 @@ and trailing blanks (accents count).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tallyspark.functions.semistructured import blank_to_null, xml_bit, xml_is_d
 from tallyspark.functions.text import name_key
 from tallyspark.operators.joins import bounded
 from tallyspark.operators.ordering import latest_per_key, with_position
+from tallyspark.sources.catalog import staged
 from tallyspark.sources.tables import SCHEMAS, conform, ddl_fields, once, read_table
 from tallyspark.sources.workspace import job_folder
 from tallyspark.sources.xml_files import read_xml_rows, write_xml_documents
@@ -192,6 +195,28 @@ def join_collated(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(out, "feed_id bigint, position int, item_name string, stock_item_id bigint, stock_item_name string")
 
 
+def feed_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every well-formed feed, how many of its items the catalog knows by name and how many are new.
+
+    The shredded items are staged for the session, so that the XML is read once; the
+    preview and the list of new names (``new_names``) are written from them, and they
+    are dropped at the end. The catalog stays as it is.
+    """
+    path = out_dir or job_folder(spark, "feed_preview")
+    feeds = feeds_once(spark, data_dir).where(F.col("well_formed"))
+    names = read_table(spark, data_dir, "stock_items").select(name_key(F.col("stock_item_name")).alias("k")).distinct()
+    items = shred_feed_items(feeds).select("feed_id", "item_name", name_key(F.col("item_name")).alias("k"))
+    marked = items.join(bounded(names.withColumn("known", F.lit(1))), "k", "left")
+    with staged(marked, f"feed_items_{uuid.uuid4().hex}") as rows:
+        rows.where("known is null and k is not null").groupBy("k").agg(
+            F.min("item_name").alias("item_name"), F.count_distinct("feed_id").alias("feeds")
+        ).write.parquet(f"{path}/new_names")
+        counts = rows.groupBy("feed_id").agg(F.count(F.lit(1)).alias("item_count"), F.count("known").alias("known_items"))
+        counts = feeds.select("feed_id").join(counts, "feed_id", "left").na.fill(0)
+        counts.withColumn("new_items", F.col("item_count") - F.col("known_items")).write.parquet(f"{path}/preview")
+    return conform(spark.read.parquet(f"{path}/preview"), "feed_id bigint, item_count bigint, known_items bigint, new_items bigint")
+
+
 def xml_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct supplier feed as accepted or rejected, with the reason: a malformed
     document, or an item named twice (names compared without case and trailing blanks)."""

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import trim_white
 from tallyspark.operators.joins import bounded
-from tallyspark.operators.layout import write_clustered
-from tallyspark.operators.ordering import latest_per_key
+from tallyspark.operators.layout import write_interleaved
+from tallyspark.operators.ordering import latest_per_key, with_position
+from tallyspark.sources.catalog import create_table
 from tallyspark.sources.tables import conform, read_table
 from tallyspark.sources.workspace import job_folder
 
@@ -288,13 +289,14 @@ def indicator_point_lookup(
     """Store the facts clustered by sheet, line and period, then fetch every organization's value
     for the requested (sheet, line, period) triples.
 
-    The store is partitioned by sheet and range-sorted by (line, period),
-    so the lookup's IN filters prune directories and skip row groups by
-    their min/max statistics; an exact semi-join on the triples follows.
+    The store interleaves the three columns, so the lookup's IN filters skip files and row
+    groups by their min/max statistics, whichever of the columns a caller filters on; an exact
+    semi-join on the triples follows. A triple that very many organizations report is split
+    by organization.
     """
     path = out_dir or job_folder(spark, "indicator_point_lookup")
     facts = indicator_facts(spark, data_dir)
-    write_clustered(facts, ["sheet_code", "line_code", "period_end"], path, partition_col="sheet_code")
+    write_interleaved(facts, ["sheet_code", "line_code", "period_end"], path, spread="organization_id")
     stored = spark.read.schema(FACT_COLUMNS).parquet(path)
     wanted = spark.createDataFrame(list(triples), "sheet_code string, line_code string, period_end date")
     sheets = sorted({t[0] for t in triples})
@@ -311,3 +313,126 @@ SELECT organization_id, sheet_code, line_code, period_end, indicator_value FROM
 WHERE sheet_code = 'F-M01' AND line_code = '010' AND year(period_end) = 2023
   AND period_end = last_day(period_end)
 """
+
+
+def _stored_facts(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> DataFrame:
+    """The facts written once and read back, for jobs that need them several times."""
+    path = f"{out_dir or job_folder(spark, job)}/facts"
+    indicator_facts(spark, data_dir).write.parquet(path)
+    return spark.read.schema(FACT_COLUMNS).parquet(path)
+
+
+MISSING_COLUMNS = "organization_id bigint, short_name string, sheet_code string, line_code string, period_end date, reason string"
+
+
+def indicator_missing_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines that organizations owe: every line of a sheet they report, for every period from their start on,
+    that was never accepted ('missing') or has no value ('empty').
+
+    An organization starts on a sheet with the first period that it reported completely,
+    or with its earliest one if none is complete, so a stray line under a mistyped taxpayer
+    number of another organization starts nothing early. A sheet's lines and periods are
+    those that occur in its facts: a short list each, set by the form and the calendar.
+    """
+    facts = _stored_facts(spark, data_dir, "indicator_missing_lines", out_dir)
+    sheets = facts.groupBy("sheet_code").agg(F.collect_set("line_code").alias("lines"), F.collect_set("period_end").alias("periods"))
+    sheets = F.broadcast(sheets)
+    reported = facts.groupBy("organization_id", "sheet_code", "period_end").agg(F.count(F.lit(1)).alias("n")).join(sheets, "sheet_code")
+    complete = F.when(F.col("n") == F.size("lines"), F.col("period_end"))
+    starts = reported.groupBy("organization_id", "sheet_code").agg(F.coalesce(F.min(complete), F.min("period_end")).alias("start"))
+    due = starts.join(sheets, "sheet_code").select(
+        "organization_id",
+        "sheet_code",
+        "lines",
+        F.explode(F.filter("periods", lambda p: p >= F.col("start"))).alias("period_end"),
+    )
+    expected = due.select("organization_id", "sheet_code", F.explode("lines").alias("line_code"), "period_end")
+    found = facts.select(*FACT_KEY, F.lit(True).alias("found"), "indicator_value")
+    owed = expected.join(found, FACT_KEY, "left").where(F.col("indicator_value").isNull())
+    owed = owed.withColumn("reason", F.when(F.col("found"), F.lit("empty")).otherwise(F.lit("missing")))
+    names = _organizations(spark, data_dir).select("organization_id", "short_name")
+    return conform(owed.join(names, "organization_id"), MISSING_COLUMNS)
+
+
+INDICATOR_MISSING_LINES_SQL = ACCEPTED_LINES_SQL + """
+, lines AS (SELECT DISTINCT sheet_code, line_code FROM facts),
+periods AS (SELECT DISTINCT sheet_code, period_end FROM facts),
+reported AS (SELECT organization_id, sheet_code, period_end, count(*) AS n FROM facts GROUP BY ALL),
+starts AS (
+  SELECT organization_id, r.sheet_code,
+         coalesce(min(period_end) FILTER (WHERE n = (SELECT count(*) FROM lines l WHERE l.sheet_code = r.sheet_code)),
+                  min(period_end)) AS start
+  FROM reported r GROUP BY 1, 2)
+SELECT o.organization_id, o.short_name, s.sheet_code, l.line_code, p.period_end,
+       CASE WHEN f.organization_id IS NULL THEN 'missing' ELSE 'empty' END AS reason
+FROM starts s JOIN lines l USING (sheet_code) JOIN periods p ON p.sheet_code = s.sheet_code AND p.period_end >= s.start
+JOIN organizations o ON o.organization_id = s.organization_id
+LEFT JOIN facts f ON f.organization_id = s.organization_id AND f.sheet_code = s.sheet_code AND f.line_code = l.line_code
+                 AND f.period_end = p.period_end
+WHERE f.indicator_value IS NULL
+"""
+
+
+def indicator_industry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every indicator's total by industry, region and month, and its change against the same month a year earlier.
+
+    A month without a total a year before, or with none at all then, has no change.
+    """
+    places = bounded(read_table(spark, data_dir, "organizations").select("organization_id", "industry", "region"))
+    facts = indicator_facts(spark, data_dir).where(F.col("indicator_value").isNotNull()).join(places, "organization_id")
+    group = ["industry", "region", "sheet_code", "line_code"]
+    # First one row per organization, so that counting organizations needs no set of them.
+    month = [F.year("period_end").alias("year"), F.month("period_end").alias("month")]
+    single = facts.groupBy(*group, *month, "organization_id").agg(F.sum("indicator_value").alias("value"))
+    totals = single.groupBy(*group, "year", "month").agg(
+        F.count(F.lit(1)).alias("organization_count"), F.sum("value").alias("total_value")
+    )
+    # One row per year in a partition of this window; a gap in the years leaves the frame empty.
+    year_before = Window.partitionBy(*group, "month").orderBy("year").rangeBetween(-1, -1)
+    out = totals.withColumn("prior_year_value", F.sum("total_value").over(year_before))
+    return conform(
+        out.withColumn("change_value", F.col("total_value") - F.col("prior_year_value")),
+        "industry string, region string, sheet_code string, line_code string, year int, month int, organization_count bigint, "
+        "total_value decimal(28,2), prior_year_value decimal(28,2), change_value decimal(28,2)",
+    )
+
+
+INDICATOR_INDUSTRY_SUMMARY_SQL = ACCEPTED_LINES_SQL + """
+, t AS (
+  SELECT industry, region, sheet_code, line_code, year(period_end) AS year, month(period_end) AS month,
+         count(DISTINCT organization_id) AS organization_count, sum(indicator_value) AS total_value
+  FROM facts JOIN organizations USING (organization_id) WHERE indicator_value IS NOT NULL GROUP BY ALL)
+SELECT t.*, p.total_value AS prior_year_value, t.total_value - p.total_value AS change_value
+FROM t LEFT JOIN t p ON p.industry = t.industry AND p.region = t.region AND p.sheet_code = t.sheet_code
+                    AND p.line_code = t.line_code AND p.month = t.month AND p.year = t.year - 1
+"""
+
+
+LOOKUPS = ("legal_form", "government_body", "industry", "region")
+DIRECTORY_COLUMNS = (
+    "organization_id bigint, taxpayer_number string, full_name string, short_name string, "
+    + ", ".join(f"{name}_id bigint" for name in LOOKUPS)
+)
+
+
+def create_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "indicator_mart") -> DataFrame:
+    """Create the organization directory and its four lookup tables anew, fill them, and return the directory with names.
+
+    Each lookup numbers the distinct names of its column. Tables of an earlier run leave
+    the catalog first; their files stay, so results read from them still work.
+    """
+    path = out_dir or job_folder(spark, "create_table")
+    organizations = read_table(spark, data_dir, "organizations")
+    directory = organizations
+    for name in LOOKUPS:
+        table = create_table(spark, name, f"{name}_id bigint, {name} string", f"{path}/{name}", database)
+        names = organizations.select(name).where(F.col(name).isNotNull()).distinct()
+        with_position(names, [F.col(name)], f"{name}_id").select(f"{name}_id", name).write.insertInto(table)
+        directory = directory.join(bounded(spark.table(table)), name, "left")
+    table = create_table(spark, "organization", DIRECTORY_COLUMNS, f"{path}/organization", database)
+    conform(directory, DIRECTORY_COLUMNS).write.insertInto(table)
+    resolved = spark.table(table)
+    for name in LOOKUPS:
+        resolved = resolved.join(bounded(spark.table(f"{database}.{name}")), f"{name}_id", "left")
+    pairs = ", ".join(f"{name}_id bigint, {name} string" for name in LOOKUPS)
+    return conform(resolved, f"organization_id bigint, taxpayer_number string, full_name string, short_name string, {pairs}")

@@ -289,7 +289,7 @@ SELECT stock_item_id, stock_item_name, array_to_string(tags, ',') AS all_tags FR
 """
 
 DELIVERY_EVENT = (
-    "Events array<struct<Event: string, EventTime: string, ConNote: string, DriverID: bigint, "
+    "Events: array<struct<Event: string, EventTime: string, ConNote: string, DriverID: bigint, "
     "Status: string, Comment: string, Latitude: double, Longitude: double>>"
 )
 
@@ -299,7 +299,7 @@ def delivery_events_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     inv = read_table(spark, data_dir, "invoices").select("invoice_id", "returned_delivery_data")
     events = inv.select(
         "invoice_id",
-        F.posexplode(F.from_json(F.when(ss.json_is_valid(F.col("returned_delivery_data")), F.col("returned_delivery_data")), DELIVERY_EVENT).Events).alias("event_index", "e"),
+        F.posexplode(ss.json_members(F.col("returned_delivery_data"), DELIVERY_EVENT).Events).alias("event_index", "e"),
     )
     t = F.col("e.EventTime")
     out = events.select(

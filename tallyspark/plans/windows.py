@@ -24,7 +24,7 @@ from tallyspark.operators.ordering import (
     top_n_per_group,
     with_position,
 )
-from tallyspark.plans.common import order_lines_once
+from tallyspark.plans.common import invoice_month_totals, order_lines_once
 from tallyspark.sources.tables import conform, read_table
 
 RUNNING_COLUMNS = "year int, month int, month_total decimal(28,2), ytd_total decimal(28,2)"
@@ -100,9 +100,10 @@ def _attach_month_values(lines: DataFrame, monthly: DataFrame, value: str) -> Da
 
 def win_running_total_ytd(spark: SparkSession, data_dir: str, from_year: int = 2023) -> DataFrame:
     """On each invoice line, the year-to-date sales through the end of its month."""
-    lines = _dated_lines(spark, data_dir, dt.date(from_year, 1, 1))
-    monthly = _month_totals(lines).withColumn(
-        "ytd_total", F.sum("month_total").over(Window.partitionBy("year").orderBy("month"))
+    since = dt.date(from_year, 1, 1)
+    lines = _dated_lines(spark, data_dir, since)
+    monthly = invoice_month_totals(spark, data_dir, since).withColumn(
+        "ytd_total", F.sum("month_extended").over(Window.partitionBy("year").orderBy("month"))
     )
     out = _attach_month_values(lines, monthly, "ytd_total").withColumn("month_start", month_start(F.col("invoice_date")))
     return conform(out, "invoice_line_id bigint, month_start date, extended_price decimal(18,2), ytd_total decimal(28,2)")
@@ -117,8 +118,10 @@ FROM invoices i JOIN invoice_lines l USING (invoice_id) WHERE i.invoice_date >=
 
 def win_partition_total(spark: SparkSession, data_dir: str, from_year: int = 2023) -> DataFrame:
     """On each invoice line, the total sales of its calendar month."""
-    lines = _dated_lines(spark, data_dir, dt.date(from_year, 1, 1))
-    out = _attach_month_values(lines, _month_totals(lines), "month_total").withColumn(
+    since = dt.date(from_year, 1, 1)
+    lines = _dated_lines(spark, data_dir, since)
+    monthly = invoice_month_totals(spark, data_dir, since).withColumnRenamed("month_extended", "month_total")
+    out = _attach_month_values(lines, monthly, "month_total").withColumn(
         "month_start", month_start(F.col("invoice_date"))
     )
     return conform(out, "invoice_line_id bigint, month_start date, extended_price decimal(18,2), month_total decimal(28,2)")
@@ -355,8 +358,8 @@ def win_lead_lag(spark: SparkSession, data_dir: str, single_task_rows: int | Non
     kw = {} if single_task_rows is None else {"single_task_rows": single_task_rows}
     numbered = with_position(items, _name_order(), "_pos", **kw)
     out = neighbours(numbered, "_pos", "stock_item_id", 1, "next_id", 0)
-    out = neighbours(out, "_pos", "stock_item_id", -1, "previous_id", 0)
-    out = neighbours(out, "_pos", "stock_item_name", -2, "name_two_back", "No items")
+    out = neighbours(numbered, "_pos", "stock_item_id", -1, "previous_id", 0, onto=out)
+    out = neighbours(numbered, "_pos", "stock_item_name", -2, "name_two_back", "No items", onto=out)
     return conform(
         out, "stock_item_id bigint, stock_item_name string, next_id bigint, previous_id bigint, name_two_back string"
     )
@@ -376,7 +379,7 @@ def win_ntile(spark: SparkSession, data_dir: str, n: int = 30, single_task_rows:
     kw = {} if single_task_rows is None else {"single_task_rows": single_task_rows}
     order = [F.col("typical_weight_per_unit").asc_nulls_first(), F.col("stock_item_id")]
     numbered = with_position(items, order, "_pos", **kw)
-    total = numbered.agg(F.count(F.lit(1))).scalar()
+    total = items.agg(F.count(F.lit(1))).scalar()
     out = numbered.withColumn("group_no", ntile_from_position(F.col("_pos"), total, n))
     return conform(out, "stock_item_id bigint, typical_weight_per_unit decimal(18,3), group_no int")
 

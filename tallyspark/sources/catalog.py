@@ -16,52 +16,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def create_table(spark: SparkSession, name: str, schema: str | StructType, path: str, database: str | None = None) -> str:
-    """Replace the catalog entry ``name`` with an empty typed Parquet table at the new ``path``.
+def _free_name(spark: SparkSession, name: str, database: str | None) -> str:
+    """The qualified name, with an earlier external table of that name taken off the catalog.
 
-    An existing entry is dropped only when it is an external table, so only
-    its catalog entry goes and its files stay; a managed table of that name
-    is an error. ``path`` must not exist yet. Returns the qualified name.
-    Constraints are not enforced by Parquet; the integrity checks report
-    their violations instead.
+    Only an external table's catalog entry goes, its files stay; a managed
+    table of that name is an error.
     """
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        qualified = f"{database}.{name}"
-        name = f"`{database}`.`{name}`"
-    else:
-        qualified = name
-        name = f"`{name}`"
+    qualified = f"{database}.{name}" if database else name
     if spark.catalog.tableExists(qualified):
         if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
             raise ValueError(f"{qualified} is a managed table; drop it explicitly before replacing it")
-        spark.sql(f"DROP TABLE {name}")
+        spark.sql("DROP TABLE " + ".".join(f"`{part}`" for part in qualified.split(".")))
+    return qualified
+
+
+def create_table(spark: SparkSession, name: str, schema: str | StructType, path: str, database: str | None = None) -> str:
+    """Replace the catalog entry ``name`` with an empty typed Parquet table at the new ``path``.
+
+    ``path`` must not exist yet. Returns the qualified name. Constraints are not
+    enforced by Parquet; the integrity checks report their violations instead.
+    """
+    qualified = _free_name(spark, name, database)
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     spark.createDataFrame([], struct).write.parquet(path)
-    spark.catalog.createTable(name.replace("`", ""), path=path, source="parquet", schema=struct)
-    return name
+    spark.catalog.createTable(qualified, path=path, source="parquet", schema=struct)
+    return qualified
 
 
-def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Materialize a query as a new table at ``path`` and return it read back."""
-    df.write.option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+def create_table_as(df: DataFrame, name: str, path: str, database: str | None = None) -> DataFrame:
+    """Materialize a query as a new table at ``path``, with the query's column names and types, and return it read back."""
+    qualified = _free_name(df.sparkSession, name, database)
+    df.write.option("path", path).saveAsTable(qualified)
+    return df.sparkSession.table(qualified)
 
 
 @contextmanager
 def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """Stage rows for reuse within a session: cached and visible as ``name`` until the block ends."""
-    df.cache()
-    df.createOrReplaceTempView(name)
+    """Stage rows for reuse within a session: cached and visible as ``name`` until the block ends, in whatever way.
+
+    Results that outlive the block must be written within it. A view of that name must not exist yet.
+    """
+    df.createTempView(name)
     try:
+        df.cache()
         yield df.sparkSession.table(name)
     finally:
-        df.sparkSession.catalog.dropTempView(name)
         df.unpersist()
+        df.sparkSession.catalog.dropTempView(name)
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path`` (a folder or glob): its path and its whole text."""
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
-    )
+    """One row per file under ``path`` (a folder or glob): its path and its whole text, as it stands in the file.
+
+    Spark's file scan passes over empty files; they are added from its list of
+    files, which the driver holds for any scan, and give empty text.
+    """
+    files = spark.read.text(path, wholetext=True)
+    texts = files.select(F.input_file_name().alias("path"), F.col("value").alias("text"))
+    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "path string")
+    return listed.join(texts, "path", "left").select("path", F.coalesce("text", F.lit("")).alias("text"))

@@ -87,6 +87,16 @@ SCHEMAS: dict[str, str] = {
         "sheet_code string, line_code string, period_end date, value_text string, "
         "submitted_at timestamp_ntz, submitted_by bigint, file_name string"
     ),
+    "suppliers": (
+        "supplier_id bigint, supplier_name string, supplier_category string, "
+        "primary_contact_person_id bigint, delivery_method string, payment_days int"
+    ),
+    "purchase_orders": (
+        "purchase_order_id bigint, supplier_id bigint, order_date date, delivery_method string, "
+        "contact_person_id bigint, expected_delivery_date date, supplier_reference string, "
+        "is_order_finalized boolean, last_edited_when timestamp_ntz"
+    ),
+    "trade_customers_copy": "customer_id bigint, customer_name string, primary_contact_name string",
 }
 
 # Tables whose key may repeat: a repeated key marks an identical redelivered copy.

@@ -2,9 +2,11 @@
 
 Requests are read with Structured Streaming from a folder of Parquet files
 (an explicit schema, new files picked up as they land). Redelivered copies
-are dropped by a streaming de-duplication on ``message_id`` whose state
-lives in the checkpoint, so a copy arriving in a later micro-batch, or after
-a restart, is still dropped. Each micro-batch is answered in one set-based
+are recognized by the stored results: a message that a committed batch has
+checked is not checked again, however late its copy arrives, also after a
+restart. The stream itself keeps no state, so nothing grows in its
+checkpoint or in executors' memory; with a redelivery horizon, results older
+than that are no longer looked at. Each micro-batch is answered in one set-based
 pass (``foreachBatch``): rejected requests are quarantined with their
 reason; accepted ones are counted against order calendars written once per
 run: orders per customer and day, and per customer and month. A request's
@@ -15,8 +17,9 @@ one row per month of its customer, whatever the customer's volume.
 
 Exactly once without deleting anything: every attempt at a batch writes to
 its own folder and, once its writes have completed, records a commit row.
-A batch replayed after a failure writes a new attempt; readers keep, per
-batch, the first committed attempt only (a replay computes the same rows).
+A batch replayed after a failure writes a new attempt; readers of replies and
+of rejects keep, per batch, the first committed attempt only. Report ids go on
+from the largest one committed before.
 """
 
 from __future__ import annotations
@@ -38,7 +41,8 @@ REPLY_COLUMNS = (
     "report_id bigint, message_id string, customer_id bigint, begin_date date, end_date date, "
     "order_count bigint, reply string"
 )
-_IDS_PER_BATCH = 1_000_000_000
+CHECKED_COLUMNS = "message_id string, customer_id bigint, begin_date date, end_date date, reason string"
+_COMMIT = "batch_id bigint, attempt string, committed_at timestamp, last_report_id bigint"
 
 
 def daily_orders(orders: DataFrame) -> DataFrame:
@@ -84,39 +88,44 @@ def reply_document(customer_id, count) -> F.Column:
 
 
 def answer_batch(
-    batch: DataFrame, batch_id: int, customers: DataFrame, daily: DataFrame, monthly: DataFrame, out: str
+    batch: DataFrame,
+    batch_id: int,
+    customers: DataFrame,
+    daily: DataFrame,
+    monthly: DataFrame,
+    out: str,
+    redelivery_horizon: str | None = None,
 ) -> None:
-    """Answer one micro-batch of de-duplicated messages into a new attempt folder, then commit it."""
+    """Answer the messages of one micro-batch that no earlier batch has checked, in a new attempt folder, then commit it."""
     spark = batch.sparkSession
-    try:
-        if not spark.read.parquet(f"{out}/commits/batch_id={batch_id}").isEmpty():
-            return  # replayed after its commit: what was stored first stays
-    except AnalysisException:  # not committed yet
-        pass
+    commits = _commits(spark, out)
+    if not commits.where(F.col("batch_id") == batch_id).isEmpty():
+        return  # replayed after its commit: what was stored first stays
     attempt = f"a{uuid.uuid4().hex}"
     where = f"batch_id={batch_id}/attempt={attempt}"
-    requests = batch.where(F.col("message_type") == REQUEST_TYPE)
+    requests = batch.where(F.col("message_type") == REQUEST_TYPE).dropDuplicates(["message_id"])
+    if redelivery_horizon:
+        commits = commits.where(F.col("committed_at") >= F.current_timestamp() - F.expr(f"INTERVAL {redelivery_horizon}"))
+    known = _committed(spark, out, "checked", CHECKED_COLUMNS, commits).select("message_id")
+    requests = requests.join(known, "message_id", "left_anti")
     # The batch is checked once and written; rejects and replies are read from that table,
     # so the stream source and the XML checks are not re-run for each output.
     check_requests(requests, customers).select("message_id", "customer_id", "begin_date", "end_date", "reason").write.parquet(
         f"{out}/checked/{where}"
     )
-    checked = spark.read.schema(
-        "message_id string, customer_id bigint, begin_date date, end_date date, reason string"
-    ).parquet(f"{out}/checked/{where}")
-    checked.where(F.col("reason").isNotNull()).select("message_id", "reason").write.parquet(f"{out}/rejected/{where}")
+    checked = spark.read.schema(CHECKED_COLUMNS).parquet(f"{out}/checked/{where}")
     accepted = checked.where(F.col("reason").isNull()).select("message_id", "customer_id", "begin_date", "end_date")
     hits = count_orders(accepted, daily, monthly)
     replies = accepted.join(hits, "message_id", "left").withColumn(
         "order_count", F.coalesce(F.col("order_count"), F.lit(0)).cast("long")
     )
     replies = replies.withColumn("reply", reply_document(F.col("customer_id"), F.col("order_count")))
-    numbered = with_position(replies, [F.col("message_id")], "_n")
-    numbered = numbered.withColumn("report_id", F.lit(batch_id * _IDS_PER_BATCH) + F.col("_n"))
+    last = _commits(spark, out).agg(F.max("last_report_id")).first()[0] or 0
+    numbered = with_position(replies, [F.col("message_id")], "_n").withColumn("report_id", F.lit(last) + F.col("_n"))
     conform(numbered, REPLY_COLUMNS).write.parquet(f"{out}/replies/{where}")
-    spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").coalesce(1).write.parquet(
-        f"{out}/commits/{where}"
-    )
+    last = spark.read.schema(REPLY_COLUMNS).parquet(f"{out}/replies/{where}").agg(F.max("report_id")).first()[0] or last
+    commit = spark.range(1).select(F.current_timestamp().alias("committed_at"), F.lit(last).cast("long").alias("last_report_id"))
+    commit.coalesce(1).write.parquet(f"{out}/commits/{where}")
 
 
 def run_report_service(
@@ -137,11 +146,10 @@ def run_report_service(
     A backlog is taken ``files_per_batch`` files at a time, so each
     micro-batch stays bounded however much has queued up.
 
-    By default every message id ever seen stays in the de-duplication
-    state. With ``redelivery_horizon`` (e.g. ``"7 days"``) copies are only
-    matched within that span of ``enqueued_at`` and older state is
-    dropped: the state stays bounded, at the price of dropping a message
-    enqueued more than the horizon behind the newest one seen.
+    Copies of a message are matched with all results stored so far. With
+    ``redelivery_horizon`` (e.g. ``"7 days"``) only those committed within that
+    span are read, so a batch's work stays bounded however long the service has
+    run; a copy delivered later than that is answered again.
     """
     run = uuid.uuid4().hex
     daily_orders(orders).write.parquet(f"{out}/daily_orders/run={run}")
@@ -151,19 +159,10 @@ def run_report_service(
     reader = spark.readStream.schema(SCHEMAS["report_requests"]).option("maxFilesPerTrigger", files_per_batch)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
-    stream = reader.parquet(source)
-    if redelivery_horizon:
-        # Watermarks need a zoned timestamp; the cast keeps the order of the local times.
-        stream = (
-            stream.withColumn("_enqueued", F.col("enqueued_at").cast("timestamp"))
-            .withWatermark("_enqueued", redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["message_id"])
-            .drop("_enqueued")
-        )
-    else:
-        stream = stream.dropDuplicates(["message_id"])
+    answer = lambda df, batch_id: answer_batch(df, batch_id, customers, daily, monthly, out, redelivery_horizon)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: answer_batch(df, bid, customers, daily, monthly, out))
+        reader.parquet(source)
+        .writeStream.foreachBatch(answer)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -172,17 +171,32 @@ def run_report_service(
     return stored_replies(spark, out)
 
 
-def stored_replies(spark: SparkSession, out: str) -> DataFrame:
-    """All replies stored under ``out``: per batch, those of its first committed attempt."""
+def _commits(spark: SparkSession, out: str) -> DataFrame:
     try:
-        commits = spark.read.schema("batch_id bigint, attempt string").parquet(f"{out}/commits")
-        replies = spark.read.schema(f"{REPLY_COLUMNS}, batch_id bigint, attempt string").parquet(f"{out}/replies")
+        return spark.read.schema(_COMMIT).parquet(f"{out}/commits")
     except AnalysisException:  # no batch has been committed yet
-        return spark.createDataFrame([], REPLY_COLUMNS)
+        return spark.createDataFrame([], _COMMIT)
+
+
+def _committed(spark: SparkSession, out: str, name: str, columns: str, commits: DataFrame) -> DataFrame:
+    """Rows of the stored table ``name``: per committed batch, those of its first committed attempt."""
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return replies.join(bounded(chosen), ["batch_id", "attempt"], "left_semi").select(
-        *[c for c, _ in ddl_fields(REPLY_COLUMNS)]
-    )
+    try:
+        rows = spark.read.schema(f"{columns}, batch_id bigint, attempt string").parquet(f"{out}/{name}")
+    except AnalysisException:  # nothing has been written yet
+        return spark.createDataFrame([], columns)
+    return rows.join(bounded(chosen), ["batch_id", "attempt"], "left_semi").select(*[c for c, _ in ddl_fields(columns)])
+
+
+def stored_replies(spark: SparkSession, out: str) -> DataFrame:
+    """All replies stored under ``out``, each once."""
+    return _committed(spark, out, "replies", REPLY_COLUMNS, _commits(spark, out))
+
+
+def stored_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """The requests that were refused (``message_id`` and ``reason``), each once."""
+    checked = _committed(spark, out, "checked", CHECKED_COLUMNS, _commits(spark, out))
+    return checked.where(F.col("reason").isNotNull()).select("message_id", "reason")
 
 
 def report_request_service(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -274,3 +274,21 @@ def test_join_collated_matches_python(spark, data_root, folder):
                 want.add((row.feed_id, pos, name, sid, sname))
     got = {tuple(r) for r in catalog.join_collated(spark, data_dir).collect()}
     assert got == want
+
+
+def test_feed_preview_matches_python(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    items = pd.read_parquet(os.path.join(data_dir, "stock_items.parquet"))
+    known = {n.rstrip(" ").casefold() for n in items.stock_item_name}
+    want = {}
+    for feed in pd.read_parquet(os.path.join(data_dir, "item_feeds.parquet")).drop_duplicates("feed_id").itertuples():
+        try:
+            root = ET.fromstring(feed.xml_text)
+        except ET.ParseError:
+            continue
+        names = [item.get("Name") for item in root.findall("Item")]
+        hits = sum(n is not None and n.rstrip(" ").casefold() in known for n in names)
+        want[feed.feed_id] = (len(names), hits, len(names) - hits)
+    got = {r.feed_id: (r.item_count, r.known_items, r.new_items) for r in catalog.feed_preview(spark, data_dir).collect()}
+    assert got == want
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("feed_items")]

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.semistructured import json_doc, json_text_array
 from tallyspark.functions.text import name_key
+from tallyspark.plans import scalars
 from tallyspark.sources.delimited import export_delimited, import_delimited
 from tallyspark.streaming.report_service import report_request_service
 
 
-@pytest.mark.parametrize("text", ['{"Tags":["a"]} more', "{'Tags':['a']}", '{"Tags":["a"', '{"Tags":["a"]}{}'])
+INVALID_JSON = ['{"Tags":["a"]} more', "{'Tags':['a']}", '{"Tags":["a"', '{"Tags":["a"]}{}', '{"Tags":["a"]},"x":2', '{"Tags":["a"]},{}', ""]
+
+
+@pytest.mark.parametrize("text", INVALID_JSON)
 def test_invalid_json_is_null(spark, text):
     row = spark.createDataFrame([(text,)], "t string").select(
         json_doc(F.col("t")).isNull().alias("doc"), json_text_array(F.col("t"), "Tags").isNull().alias("tags")
@@ -21,6 +25,20 @@ def test_invalid_json_is_null(spark, text):
     assert tuple(row.first()) == (True, True)
 
 
+def test_jobs_refuse_invalid_json(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    good = '{"CountryOfManufacture":"X","Tags":["Vintage"],"Events":[{"Event":"Ready"}]}'
+    texts = F.array(*[F.lit(t.replace('["a"]', '["Vintage"]').replace("{", '{"Events":[{}],', 1)) for t in INVALID_JSON], F.lit(good))
+    for name, key, column in [("stock_items", "stock_item_id", "custom_fields"), ("invoices", "invoice_id", "returned_delivery_data")]:
+        rows = spark.read.parquet(f"{source}/{name}.parquet").where(F.col(key).between(1, len(INVALID_JSON) + 1))
+        rows.withColumn(column, F.element_at(texts, F.col(key).cast("int"))).write.parquet(str(tmp_path / f"{name}.parquet"))
+    last = {len(INVALID_JSON) + 1}
+    assert {r.stock_item_id for r in scalars.json_value(spark, str(tmp_path)).where("first_tag is not null").collect()} == last
+    for job in (scalars.json_array_explode, scalars.json_tags_joined):
+        assert {r.stock_item_id for r in job(spark, str(tmp_path)).collect()} == last
+    assert {r.invoice_id for r in scalars.delivery_events_explode(spark, str(tmp_path)).collect()} == last
+
+
 def test_names_fold_case_as_unicode_does(spark):
     names = ["Straße ", "STRASSE", "ΟΔΟΣ", "οδοσ", "οδος", "Crème", "creme", None]
     rows = spark.createDataFrame([(n,) for n in names], "n string").select("n", name_key(F.col("n")).alias("k")).collect()

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.plans import catalog, layout, routines, windows
+from tallyspark.operators.layout import write_interleaved
+from tallyspark.plans import catalog, customers, indicators, layout, routines, windows
 
 
 def test_running_totals_agree_at_month_grain(spark, data_root):
@@ -73,3 +77,74 @@ def test_item_name_matching_several_items_fails(spark, data_root, tmp_path):
     with pytest.raises(ValueError):
         relational.filter_by_variable(spark, str(tmp_path))
     assert relational.filter_by_variable(spark, str(tmp_path), item_name="no such item").count() == 0
+
+
+def test_synchronized_copy_equals_its_source(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "odd")
+    source = spark.read.parquet(f"{d}/trade_customers.parquet").select("customer_id", "customer_name", "primary_contact_name")
+    customers.merge_full_sync(spark, d, out_dir=str(tmp_path / "first")).collect()
+    copied = spark.read.parquet(str(tmp_path / "first" / "customers"))
+    assert sorted(copied.collect()) == sorted(source.collect())
+    again = customers.synchronize_customers(copied, source, str(tmp_path / "second")).collect()
+    assert {r.action for r in again} == {"update"}
+    assert all((r.old_customer_name, r.old_contact_name) == (r.new_customer_name, r.new_contact_name) for r in again)
+    with pytest.raises(ValueError, match="more than once"):
+        customers.synchronize_customers(copied, source.union(source.limit(1)), str(tmp_path / "third"))
+
+
+def test_owed_and_reported_lines_are_all_expected_ones(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    facts = indicators.indicator_facts(spark, d).where("indicator_value is not null").collect()
+    owed = indicators.indicator_missing_lines(spark, d).collect()
+    key = lambda r: (r.organization_id, r.sheet_code, r.line_code, r.period_end)
+    assert len({*map(key, owed)}) == len(owed) and not {*map(key, owed)} & {*map(key, facts)}
+    every = indicators.indicator_facts(spark, d).collect()
+    lines, periods, reported = {}, {}, {}
+    for r in every:
+        lines.setdefault(r.sheet_code, set()).add(r.line_code)
+        periods.setdefault(r.sheet_code, set()).add(r.period_end)
+        reported.setdefault((r.organization_id, r.sheet_code), {}).setdefault(r.period_end, set()).add(r.line_code)
+    expected = set()
+    for (org, sheet), found in reported.items():
+        start = min((p for p, some in found.items() if some == lines[sheet]), default=min(found))
+        expected |= {(org, sheet, line, p) for p in periods[sheet] if p >= start for line in lines[sheet]}
+    assert expected == {*map(key, owed)} | ({*map(key, facts)} & expected)
+
+
+def test_industry_totals_add_up(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    group = ["sheet_code", "line_code", "year", "month"]
+    total = indicators.indicator_industry_summary(spark, d).groupBy(*group).agg(F.sum("total_value").cast("decimal(28,2)").alias("v"))
+    facts = indicators.indicator_facts(spark, d).where("indicator_value is not null")
+    facts = facts.withColumns({"year": F.year("period_end"), "month": F.month("period_end")})
+    assert sorted(total.collect()) == sorted(facts.groupBy(*group).agg(F.sum("indicator_value").cast("decimal(28,2)").alias("v")).collect())
+
+
+def test_directory_is_created_anew(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    sizes = []
+    for _ in range(2):
+        rows = indicators.create_directory(spark, d, database="mart_test").collect()
+        sizes.append([len(rows), *[spark.table(f"mart_test.{name}").count() for name in (*indicators.LOOKUPS, "organization")]])
+    assert sizes[0] == sizes[1]
+    organizations = {r.organization_id: r for r in spark.read.parquet(f"{d}/organizations.parquet").collect()}
+    for name in indicators.LOOKUPS:
+        assert all(r[name] == organizations[r.organization_id][name] for r in rows)
+        assert len({r[name] for r in rows}) == len({r[f"{name}_id"] for r in rows}) == len({(r[name], r[f"{name}_id"]) for r in rows})
+
+
+def test_a_lookup_by_any_column_skips_files(spark, data_root, tmp_path):
+    facts = indicators.indicator_facts(spark, os.path.join(data_root, "sf0.01"))
+    columns = ["sheet_code", "line_code", "period_end"]
+    write_interleaved(facts, columns, str(tmp_path / "facts"), "organization_id", files=64)
+    assert spark.read.parquet(str(tmp_path / "facts")).count() == facts.count()
+    groups = [pq.ParquetFile(p).metadata.row_group(0) for p in (tmp_path / "facts").glob("*.parquet")]
+    at = {groups[0].column(i).path_in_schema: i for i in range(groups[0].num_columns)}
+    for name, value in [("sheet_code", "F-M02"), ("line_code", "020"), ("period_end", dt.date(2023, 5, 31))]:
+        stats = [g.column(at[name]).statistics for g in groups]
+        assert 0 < sum(s.min <= value <= s.max for s in stats) < len(groups) / 2
+    # A made-up table in which every row agrees in all three columns still fills many files.
+    same = spark.range(10_000).selectExpr("id as organization_id", "'a' as sheet_code", "'b' as line_code", "date'2024-01-31' as period_end")
+    write_interleaved(same, columns, str(tmp_path / "same"), "organization_id", files=8)
+    sizes = [pq.ParquetFile(p).metadata.num_rows for p in (tmp_path / "same").glob("*.parquet")]
+    assert sum(sizes) == 10_000 and max(sizes) < 3_000

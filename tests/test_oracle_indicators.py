@@ -18,6 +18,8 @@ CASES = [
     (ind.indicator_cumulative_quarterly, ind.INDICATOR_CUMULATIVE_QUARTERLY_SQL),
     (ind.indicator_notes_consolidate, ind.INDICATOR_NOTES_CONSOLIDATE_SQL),
     (ind.indicator_point_lookup, ind.INDICATOR_POINT_LOOKUP_SQL),
+    (ind.indicator_missing_lines, ind.INDICATOR_MISSING_LINES_SQL),
+    (ind.indicator_industry_summary, ind.INDICATOR_INDUSTRY_SUMMARY_SQL),
 ]
 
 

@@ -1,4 +1,4 @@
-"""Customer changes, integrity checks and range layout against DuckDB SQL."""
+"""Customer changes, purchasing reports, stored copies, integrity checks and range layout against DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -8,13 +8,17 @@ import os
 import pytest
 
 from tallyspark.operators.layout import partition_of
-from tallyspark.plans import customers, integrity, layout
+from tallyspark.plans import bulk, customers, integrity, layout, purchasing
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
     (customers.insert_select, customers.INSERT_SELECT_SQL),
     (customers.delete_top_n, customers.DELETE_TOP_N_SQL),
     (customers.update_with_output, customers.UPDATE_WITH_OUTPUT_SQL),
+    (customers.merge_full_sync, customers.MERGE_FULL_SYNC_SQL),
+    (purchasing.purchase_air_deliveries, purchasing.PURCHASE_AIR_DELIVERIES_SQL),
+    (purchasing.suppliers_without_orders, purchasing.SUPPLIERS_WITHOUT_ORDERS_SQL),
+    (bulk.orders_as_table, bulk.ORDERS_AS_TABLE_SQL),
     (integrity.check_primary_key, integrity.CHECK_PRIMARY_KEY_SQL),
     (integrity.check_columns, integrity.CHECK_COLUMNS_SQL),
     (integrity.check_foreign_key, integrity.CHECK_FOREIGN_KEY_SQL),

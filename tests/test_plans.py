@@ -118,3 +118,13 @@ def test_customer_item_report_reads_order_lines_once(spark, data_root):
     final = _plan(df).split("Initial Plan")[0]
     assert "ReusedExchange" in final
     assert final.count("FileScan parquet [order_line_id") == 1
+
+
+def test_lead_lag_joins_each_neighbour_once(spark, data_root):
+    plan = windows.win_lead_lag(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 3
+
+
+def test_pivot_refuses_more_columns_than_stated(spark, data_root):
+    with pytest.raises(ValueError, match="more than 3 customers"):
+        reshape.pivot_dynamic(spark, os.path.join(data_root, "sf0.001"), max_columns=3)

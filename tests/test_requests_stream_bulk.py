@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+import shutil
 import xml.etree.ElementTree as ET
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.plans import bulk, requests
 from tallyspark.sources.delimited import export_delimited, import_delimited
@@ -144,7 +146,7 @@ def test_delimited_keeps_awkward_values(spark, tmp_path):
 
 
 def test_replayed_batch_is_stored_once(spark, data_root, tmp_path):
-    from tallyspark.streaming.report_service import answer_batch, daily_orders, monthly_orders, stored_replies
+    from tallyspark.streaming.report_service import answer_batch, daily_orders, monthly_orders, stored_rejects, stored_replies
 
     data_dir = os.path.join(data_root, "odd")
     batch = spark.read.parquet(os.path.join(data_dir, "report_requests.parquet")).dropDuplicates(["message_id"])
@@ -156,6 +158,25 @@ def test_replayed_batch_is_stored_once(spark, data_root, tmp_path):
     first = sorted(stored_replies(spark, out).collect())
     answer_batch(batch, 0, customers, daily, monthly, out)
     assert sorted(stored_replies(spark, out).collect()) == first
+    # What an attempt wrote before it failed is never read, and a later batch goes on with the next id.
+    rejected = sorted(stored_rejects(spark, out).collect())
+    for table in ("checked", "replies"):
+        shutil.copytree(tmp_path / "service" / table / "batch_id=0", tmp_path / "service" / table / "batch_id=1")
+    assert len(rejected) > 0 and sorted(stored_rejects(spark, out).collect()) == rejected
+    again = batch.withColumn("message_id", F.concat(F.lit("again-"), "message_id")).union(batch)
+    answer_batch(again, 1, customers, daily, monthly, out)
+    replies = stored_replies(spark, out).collect()
+    assert sorted(r.report_id for r in replies) == list(range(1, 2 * len(first) + 1))
+    assert {r.message_id for r in replies} == {m for r in first for m in (r.message_id, f"again-{r.message_id}")}
+    assert len(stored_rejects(spark, out).collect()) == 2 * len(rejected)
+
+
+def test_stream_keeps_no_state(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    customers = spark.read.parquet(os.path.join(data_dir, "trade_customers.parquet"))
+    orders = spark.read.parquet(os.path.join(data_dir, "sales_orders.parquet"))
+    run_report_service(spark, data_dir, customers, orders, str(tmp_path / "svc"), file_filter="report_requests.parquet")
+    assert not (tmp_path / "svc" / "checkpoint" / "state").exists()
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
