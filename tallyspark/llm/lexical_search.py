@@ -9,8 +9,7 @@ impacts of a stratum bound the scores in it: strata are visited from the highest
 bound down, and those that cannot reach a query's best results are passed over.
 
 The index holds every word of every document and is stored, so that any number
-of queries can follow. Large strata are split, and a row of the index holds
-4,096 documents at most.
+of queries can follow. Large strata are split over rows of bounded size.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ from tallyspark.operators.joins import bounded
 from tallyspark.operators.ordering import top_n_per_group
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-_DOCS = 4096  # documents in a row of the index
 _POSTINGS = 1 << 20  # a row is also closed at this many, so that long documents don't fill it beyond bounds
 _PAIRS = 1 << 21  # postings added to scores at once
 _COUNTED = "id long, normaliser long, part long, terms binary, tf binary"
@@ -76,40 +74,44 @@ def _stratum(normaliser: int, docs: list[int], terms: list[np.ndarray], tf: list
     )
 
 
-def _in_strata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of the index from documents in order of their normaliser."""
-    now, docs, terms, tf, postings = None, [], [], [], 0
-    for batch in batches:
-        for i, normaliser, t, n in zip(*[batch.column(c).to_pylist() for c in ("id", "normaliser", "terms", "tf")]):
-            if docs and (normaliser != now or len(docs) == _DOCS or postings > _POSTINGS):
-                yield _stratum(now, docs, terms, tf)
-                docs, terms, tf, postings = [], [], [], 0
-            now = normaliser
-            docs.append(i)
-            terms.append(np.frombuffer(t, np.uint64))
-            tf.append(np.frombuffer(n, np.int32))
-            postings += len(terms[-1])
-    if docs:
-        yield _stratum(now, docs, terms, tf)
-
-
-def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LexicalIndex:
+def _in_strata(most: int):
+    """Rows of the index, of at most ``most`` documents, from documents in order of their normaliser."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, docs, terms, tf, postings = None, [], [], [], 0
+        for batch in batches:
+            for i, normaliser, t, n in zip(*[batch.column(c).to_pylist() for c in ("id", "normaliser", "terms", "tf")]):
+                if docs and (normaliser != now or len(docs) == most or postings > _POSTINGS):
+                    yield _stratum(now, docs, terms, tf)
+                    docs, terms, tf, postings = [], [], [], 0
+                now = normaliser
+                docs.append(i)
+                terms.append(np.frombuffer(t, np.uint64))
+                tf.append(np.frombuffer(n, np.int32))
+                postings += len(terms[-1])
+        if docs:
+            yield _stratum(now, docs, terms, tf)
+
+    return run
+
+
+def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", docs_in_row: int = 4096) -> LexicalIndex:
     """Index every word of every document: runs of ASCII letters, digits and other characters beyond ASCII, A-Z in lower case.
 
     Null and empty texts, and others without a word, match nothing and are not
     counted; nor are rows without an id. Rows that share an id count as documents
-    of their own.
+    of their own. A row of the index holds ``docs_in_row`` documents at most (65,536 is the limit).
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = rows.withColumn("words", F.regexp_count("text", F.lit(_WORD)).cast("long")).where("id is not null and words > 0")
     lengths = stored(rows.groupBy("words").agg(F.count(F.lit(1)).alias("docs")), "lexical_search")
     documents, words = lengths.agg(F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum(F.col("words") * F.col("docs")), F.lit(0))).first()
     normaliser = F.expr(f"75 + (25L * words * {documents}L) div {max(1, words)}L").alias("normaliser")
-    large = lengths.select(normaliser, "docs").groupBy("normaliser").agg(F.ceil(F.sum("docs") / _DOCS).alias("parts")).where("parts > 1")
+    large = lengths.select(normaliser, "docs").groupBy("normaliser").agg(F.ceil(F.sum("docs") / docs_in_row).alias("parts")).where("parts > 1")
     spread = rows.select("id", "text", normaliser).join(bounded(large), "normaliser", "left")
     spread = spread.select("id", "text", "normaliser", F.pmod(F.xxhash64("id", "text"), F.coalesce("parts", F.lit(1))).alias("part"))
     dealt = spread.mapInArrow(_counted, _COUNTED).repartition("normaliser", "part").sortWithinPartitions("normaliser", "part")
-    return LexicalIndex(stored(dealt.mapInArrow(_in_strata, _STRATA), "lexical_search"), documents)
+    return LexicalIndex(stored(dealt.mapInArrow(_in_strata(docs_in_row), _STRATA), "lexical_search"), documents)
 
 
 class _Stratum:
@@ -205,7 +207,7 @@ def _search(queries: _Queries, k: int):
         for batch in batches:
             strata = [_Stratum(row, queries.wanted) for row in batch.to_pylist()]
             bounds = [np.bincount(queries.query, queries.weight * s.highest[queries.term], len(ids)) for s in strata]
-            for i in sorted(range(len(strata)), key=lambda i: -bounds[i].max()):
+            for i in sorted(range(len(strata)), key=lambda i: -bounds[i].max(initial=0)):
                 chosen = bounds[i] >= best.least
                 if chosen.any():
                     _visit(strata[i], queries, chosen, best)

@@ -9,9 +9,12 @@ one says nothing new and is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,6 +111,19 @@ def rules() -> list[tuple[str, bytes, re.Pattern, float]]:
     return out
 
 
+class _Covered:
+    """Answers whether one of many spans contains another span."""
+
+    def __init__(self, kept: list[tuple[str, int, int]]):
+        ordered = sorted((a, b) for _, a, b in kept)
+        self.starts = [a for a, _ in ordered]
+        self.reach = list(accumulate((b for _, b in ordered), max))
+
+    def holds(self, a: int, b: int) -> bool:
+        i = bisect_right(self.starts, a)
+        return i > 0 and self.reach[i - 1] >= b
+
+
 def detect(text: str) -> tuple[int, list[int], list[str], list[tuple[str, int, int]], float]:
     """Of one text: its number of words, the phrases' first words and labels, detections (label, first
     and last word) and the confidence of the surest one."""
@@ -121,16 +137,20 @@ def detect(text: str) -> tuple[int, list[int], list[str], list[tuple[str, int, i
             starts.append(seen)
             base.add(label)
             at = line.find(phrase, at + 1)
-    held = {}
+    held, covered = {}, _Covered([])
     for label, keyword, pattern, confidence in rules():
         if keyword not in held:
             held[keyword] = keyword in line
         if held[keyword]:
-            for m in pattern.finditer(line):
-                if not any(a <= m.start() and m.end() <= b for _, a, b in kept):
-                    kept.append((label, m.start(), m.end()))
-                    sure = max(sure, confidence)
-    spans = [(label, line.count(b" ", 0, a), line.count(b" ", 0, b) - 1) for label, a, b in kept]
+            matches = [m.span() for m in pattern.finditer(line)]
+            # Matches of one rule don't overlap, so it is enough to compare them with those of earlier rules.
+            new = [(label, a, b) for a, b in matches if not covered.holds(a, b)]
+            if new:
+                kept += new
+                covered = _Covered(kept)
+                sure = max(sure, confidence)
+    blanks = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+    spans = [(label, int(np.searchsorted(blanks, a)), int(np.searchsorted(blanks, b)) - 1) for label, a, b in kept]
     return len(words), starts, sorted(base), spans, max(sure, 0.5 if base else 0.0)
 
 

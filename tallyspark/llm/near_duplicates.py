@@ -16,13 +16,16 @@ one component, and no similar pair has been passed over.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.columns import free_name
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.stored import stored
 from tallyspark.llm.words import word_hashes
@@ -33,7 +36,8 @@ _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049B
 
 PERMUTATIONS = 32
 BAND = 4  # values in a band: 16 bands of two permutations' minima and maxima
-_SMALL = 32
+_SMALL = 256
+_PARITY = 512  # bits in which two documents' sets are compared roughly
 _SLOTS = 1 << 16  # counters for how common shingles are
 # Stands for the size of a bucket's smallest document where nothing is left to compare. Above every
 # real size, so that a pair that also meets in a bucket with more to compare goes on with that one's.
@@ -94,12 +98,30 @@ def _signatures(size: int):
 def _shingle_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text, size).tobytes() for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "set"])
+            sets = [shingles(text, size) for text in batch.column(1).to_pylist()]
+            columns = [pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "set", "parity"])
 
     return run
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the shingles falls on each of ``_PARITY`` bits.
+
+    Two sets differ in at least as many shingles as these bits differ in places.
+    """
+    odd = np.bincount((found & np.uint64(_PARITY - 1)).astype(np.int64), minlength=_PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_alike(similarity: int) -> Column:
+    """Whether documents ``id`` and ``hub`` can be similar, by their numbers of shingles and their parity bits."""
+    both = F.col("n") + F.col("hub_n")
+    apart = reduce(add, [F.bit_count(F.get("parity", i).bitwiseXOR(F.get("hub_parity", i))) for i in range(_PARITY // 64)])
+    alike = 100 * F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n")
+    return alike & ((both - apart) * (100 + similarity) >= 2 * similarity * both)
+
+
 def _slot(found: np.ndarray) -> np.ndarray:
     return (found & np.uint64(_SLOTS - 1)).astype(np.int64)
 
@@ -166,8 +188,9 @@ def _compared_with(members: DataFrame, turn: int, similarity: int) -> DataFrame:
     bucket takes over the best hub of its members' other buckets, so a whole group has one.
     After that it is the smallest member: a long one could cover many short documents
     without being similar to any, and would tell nothing about them.
-    Later, small buckets are settled at once, each member with those of other components and
-    of a size that allows similarity; what counts as small grows with every turn, so that the turns come to an end.
+    Later, small buckets are settled at once: of their pairs, only those of different components
+    that can be similar by their parity bits are listed. What counts as small grows with every
+    turn, so that the turns come to an end.
     """
     buckets = members.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("size"),
@@ -179,14 +202,17 @@ def _compared_with(members: DataFrame, turn: int, similarity: int) -> DataFrame:
     # Of buckets with the same members one is enough.
     several = buckets.where("low != high").groupBy("who", "size").agg(F.min(F.struct("bucket", "least")).alias("b"))
     several = several.select("b.bucket", "size", "b.least")
-    rows = stored(members.join(several, "bucket").select("bucket", "id", "n", "component", "size", "least"), "near_duplicates")
+    kept = ["bucket", "id", "n", "component", "size", "least", *(["parity"] if turn else [])]
+    rows = stored(members.join(several, "bucket").select(*kept), "near_duplicates")
     if turn:
         most = _SMALL * 4 ** (turn - 1)
         small = rows.where(F.col("size") <= most)
-        other = small.select("bucket", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("reached"))
+        other = small.select(
+            "bucket", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("reached"), F.col("parity").alias("hub_parity")
+        )
         apart = (F.col("id") > F.col("hub")) & (F.col("component") != F.col("reached"))
-        alike = 100 * F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n")
-        others = small.join(other, "bucket").where(apart & alike).select("hub", "id", "n", F.lit(_ALL).cast("long").alias("least"))
+        pairs = small.join(other, "bucket").where(apart & _may_be_alike(similarity))
+        others = pairs.select("hub", "id", "n", F.lit(_ALL).cast("long").alias("least"))
         rows = rows.where(F.col("size") > most)
     first = F.sum("size") if turn == 0 else -F.min("n")
     ranks = rows.groupBy("id").agg(F.struct(first.alias("rank"), F.sum("size").alias("weight"), F.col("id").alias("hub")).alias("top"))
@@ -204,7 +230,7 @@ def _components(texts: DataFrame, members: DataFrame, shingle_words: int, simila
     if pairs.isEmpty():
         return None
     wanted = pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct()
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "id long, set binary")
+    sets = texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "id long, set binary, parity array<long>")
     sets, reached, turn = stored(sets, "near_duplicates"), None, 0
     common_slots = _how_common(sets)
     while not pairs.isEmpty():
@@ -220,7 +246,7 @@ def _components(texts: DataFrame, members: DataFrame, shingle_words: int, simila
         members = (
             compared.select("hub", "id", F.explode("beyond").alias("shingle"))
             .select(F.xxhash64("hub", "shingle").alias("bucket"), "id")
-            .join(pairs.select("id", "n").distinct(), "id")
+            .join(sets.select("id", (F.octet_length("set") / 8).cast("long").alias("n"), "parity"), "id")
             .join(reached.withColumnRenamed("node", "id"), "id", "left")
             .withColumn("component", F.coalesce("component", "id"))
         )
@@ -260,7 +286,8 @@ def near_duplicates(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that stay, one document of each component, with their columns."""
+    """The rows of ``docs`` that stay, one document of each component, with their columns, whatever their names."""
     found = near_duplicates(docs, shingle_words, similarity, id_col, text_col)
-    gone = found.where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col(id_col).cast("long") == F.col("_gone"), "left_anti")
+    other = free_name(docs, "gone")
+    gone = found.where(~F.col("kept")).select(F.col("doc_id").alias(other))
+    return docs.join(gone, F.col(id_col).cast("long") == F.col(other), "left_anti")

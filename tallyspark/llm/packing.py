@@ -65,8 +65,8 @@ class TokenIds(dict):
         self.update(zip(words, (raw[a:b] for a, b in zip([0, *ends], ends))))
 
     def _learn(self, pieces: list[str]) -> None:
-        # Letters and a run of punctuation after them are always separate tokens.
-        cores = {piece: piece.rstrip(_PUNCTUATION) for piece in pieces}
+        # Letters and a run of punctuation after them are always separate tokens, but for those of special tokens' names.
+        cores = {piece: "" if "<|" in piece else piece.rstrip(_PUNCTUATION) for piece in pieces}
         self._learn_words([w for w in set(cores.values()) if w not in self and w.isalpha()])
         for piece, core in cores.items():
             if core[-1:].isalpha():

@@ -14,19 +14,30 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.columns import free_name
 from tallyspark.llm.stored import stored
 
 # White space between sentences; kept, so that a text can be put together again.
 _BETWEEN = re.compile(r"((?<=[.!?]) +|\s*\n\s*)")
+# The same, but tried only where white space begins or the last match ended: else a long gap would
+# be read again from each of its characters. For other texts the plain form is faster.
+_LONG_GAP = re.compile(r"\s{100}")
+_BETWEEN_LONG = regex.compile(r"((?<=[.!?]) +|(?:\G|(?<!\s))\s*\n\s*)")
+
+
+def _split(text: str) -> list[str]:
+    """Sentences in turn with what stands between them."""
+    return (_BETWEEN_LONG if _LONG_GAP.search(text) else _BETWEEN).split(text)
 
 
 def spans(text: str, min_words: int) -> list[tuple[int, int, int]]:
     """Hash, first and last sentence of each span of a text; none where the text has fewer words."""
-    sentences = _BETWEEN.split(text)[::2]
+    sentences = _split(text)[::2]
     sizes = [s.count(" ") + 1 if s else 0 for s in sentences]
     # ``begin`` starts the shortest span that ends at ``last``; from ``free`` on, no sentence has begun a span yet.
     out, free, begin, words = [], 0, 0, 0
@@ -73,7 +84,7 @@ def _span_rows(min_words: int):
 
 def _cut(text: str, removed: list[tuple[int, int]]) -> tuple[str, int]:
     """The text without the sentences of the given ranges, and how many went."""
-    parts = _BETWEEN.split(text)
+    parts = _split(text)
     gone = {k for first, last in removed for k in range(first, last + 1)}
     kept = [s + between for k, (s, between) in enumerate(zip(parts[::2], [*parts[1::2], ""])) if k not in gone]
     return "".join(kept), len(gone)
@@ -101,8 +112,10 @@ def without_repeated_spans(docs: DataFrame, min_words: int = 20, id_col: str = "
 
     Every row stays, with an empty text where all of it stood elsewhere before. Null
     and short texts are left as they are, and so are rows repeated whole, id included,
-    which count as one document. Rows without an id come first in the order.
+    which count as one document. Rows without an id come first in the order. Other
+    columns of ``docs`` stay, but for one already named ``removed_sentences``.
     """
+    docs = docs.drop("removed_sentences")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = rows.mapInArrow(_span_rows(min_words), "hash long, id long, at long, last int")
     place = F.struct("id", "at")
@@ -110,7 +123,8 @@ def without_repeated_spans(docs: DataFrame, min_words: int = 20, id_col: str = "
     repeated = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("_end")).where("first != _end")
     later = found.join(repeated.drop("_end"), "hash").where(~place.eqNullSafe(F.col("first")))
     marks = stored(later.select("id", "at", "last"), "repeated_spans").groupBy("id").agg(F.collect_set(F.struct("at", "last")).alias("marks"))
-    marks = marks.select(F.col("id").alias("_id"), F.col("marks").alias("_marks"))
+    same = free_name(docs, "same_id")
+    marks = marks.select(F.col("id").alias(same), F.col("marks").alias(free_name(docs, "marks")))
     schema = docs.withColumn("removed_sentences", F.lit(None).cast("long")).schema
-    joined = docs.join(marks, F.col(id_col).cast("long").eqNullSafe(F.col("_id")), "left").drop("_id")
+    joined = docs.join(marks, F.col(id_col).cast("long").eqNullSafe(F.col(same)), "left").drop(same)
     return joined.mapInArrow(_cut_rows(docs.columns.index(text_col)), schema)

@@ -40,20 +40,35 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     """``a`` and ``b``: a page's address and one that its markup redirects to or calls canonical.
 
     Addresses are written as host and path, so scheme, query and fragment make no
-    difference. A link without a host stays on the page's own host.
+    difference. Relative links count from the page's own address; links to other
+    things than pages, such as mail addresses, are left out.
     """
     html = F.col(html_col)
     found = F.flatten(F.array(*[F.regexp_extract_all(html, F.lit(p), F.lit(1)) for p in _LINKS]))
     likely = html.rlike("(?i)canonical|http-equiv|og:url")
     links = pages.where(likely).select(
-        url_host(F.col(url_col)).alias("_host"), url_path(F.col(url_col)).alias("_path"), F.explode(found).alias("_to")
+        url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"), F.explode(found).alias("to")
     )
-    to = (
-        F.when(F.col("_to").contains("://"), F.concat(url_host(F.col("_to")), url_path(F.col("_to"))))
-        .when(F.col("_to").startswith("//"), F.expr("substring(_to, 3)"))
-        .when(F.col("_to").startswith("/"), F.concat("_host", F.regexp_extract("_to", "^[^?#]*", 0)))
+    to = F.col("to")
+    whole = F.when(to.startswith("//"), F.concat(F.lit("http:"), to)).when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), to)
+    own = F.regexp_extract(to, "^[^?#]*", 0)
+    folder = F.when(own.startswith("/"), "").when(own == "", F.col("path")).otherwise(F.regexp_extract("path", "(?s)^.*/", 0))
+    base = F.when((folder == "") & (own != "") & ~own.startswith("/"), "/").otherwise(folder)
+    there = (
+        F.when(whole.isNotNull(), F.concat(url_host(whole), url_path(whole)))
+        .when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .otherwise(F.concat("host", _without_dots(F.concat(base, own))))
     )
-    return links.where("_host <> ''").select(F.concat("_host", "_path").alias("a"), to.alias("b")).where("b is not null")
+    return links.where("host <> ''").select(F.concat("host", "path").alias("a"), there.alias("b")).where("b is not null")
+
+
+def _without_dots(path: Column) -> Column:
+    """A path with its steps ``.`` and ``..`` taken."""
+    up = lambda steps: F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(1)))
+    step = lambda steps, x: F.when(x == "..", up(steps)).when(x == ".", steps).otherwise(F.concat(steps, F.array(x)))
+    walked = F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+    whole = F.when(path.rlike(r"/\.\.?$"), F.concat(walked, F.lit("/"))).otherwise(walked)
+    return F.when(path.rlike(r"(^|/)\.\.?(/|$)"), whole).otherwise(path)
 
 
 def judge_urls(
