@@ -436,3 +436,54 @@ def create_directory(spark: SparkSession, data_dir: str, out_dir: str | None = N
         resolved = resolved.join(bounded(spark.table(f"{database}.{name}")), f"{name}_id", "left")
     pairs = ", ".join(f"{name}_id bigint, {name} string" for name in LOOKUPS)
     return conform(resolved, f"organization_id bigint, taxpayer_number string, full_name string, short_name string, {pairs}")
+
+
+def indicator_decline_runs(spark: SparkSession, data_dir: str, min_falls: int = 3) -> DataFrame:
+    """Every unbroken run of at least ``min_falls`` periods in which an indicator of an organization kept falling.
+
+    A window holds one indicator of one organization, so no more rows than there are periods.
+    """
+    month = F.year("period_end") * 12 + F.month("period_end")
+    facts = (
+        indicator_facts(spark, data_dir)
+        .where("indicator_value is not null and periodicity is not null")
+        .withColumn("period", F.when(F.col("periodicity") == "month", month).otherwise(F.floor((month - 1) / 3)))
+    )
+    series = FACT_KEY[:3]
+    in_order = Window.partitionBy(*series).orderBy("period", "period_end")
+    fell = (F.lag("period").over(in_order) == F.col("period") - 1) & (F.lag("indicator_value").over(in_order) > F.col("indicator_value"))
+    # A fact that did not fall opens a run: the value that later ones fall from.
+    runs = facts.withColumn("opens", F.when(fell, 0).otherwise(1)).withColumn("run", F.sum("opens").over(in_order))
+    ends = F.struct("period_end", "indicator_value")
+    out = (
+        runs.groupBy(*series, "run")
+        .agg((F.count(F.lit(1)) - 1).alias("falls"), F.min(ends).alias("start"), F.max(ends).alias("end"))
+        .where(F.col("falls") >= max(1, min_falls))
+        .select(
+            *series,
+            "falls",
+            *[F.col(f"{at}.{c}").alias(f"{at}_{name}") for at in ("start", "end") for c, name in (("period_end", "period"), ("indicator_value", "value"))],
+        )
+    )
+    return conform(
+        out,
+        "organization_id bigint, sheet_code string, line_code string, start_period date, end_period date, falls int, "
+        "start_value decimal(18,2), end_value decimal(18,2)",
+    )
+
+
+INDICATOR_DECLINE_RUNS_SQL = ACCEPTED_LINES_SQL + """
+, numbered AS (
+  SELECT *, CASE periodicity WHEN 'month' THEN year(period_end) * 12 + month(period_end)
+                             ELSE year(period_end) * 4 + quarter(period_end) END AS period
+  FROM facts WHERE indicator_value IS NOT NULL AND periodicity IS NOT NULL),
+falls AS (
+  SELECT b.*, a.period_end AS from_period, a.indicator_value AS from_value,
+         b.period - row_number() OVER (PARTITION BY b.organization_id, b.sheet_code, b.line_code ORDER BY b.period) AS island
+  FROM numbered a JOIN numbered b
+    ON a.organization_id = b.organization_id AND a.sheet_code = b.sheet_code AND a.line_code = b.line_code
+   AND a.period = b.period - 1 AND a.indicator_value > b.indicator_value)
+SELECT organization_id, sheet_code, line_code, min(from_period) AS start_period, max(period_end) AS end_period, count(*) AS falls,
+       arg_min(from_value, period) AS start_value, arg_max(indicator_value, period) AS end_value
+FROM falls GROUP BY organization_id, sheet_code, line_code, island HAVING count(*) >= 3
+"""

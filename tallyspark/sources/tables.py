@@ -69,6 +69,11 @@ SCHEMAS: dict[str, str] = {
         "transaction_amount decimal(18,2), outstanding_balance decimal(18,2), "
         "finalization_date date, is_finalized boolean, last_edited_when timestamp_ntz"
     ),
+    "stock_item_transactions": (
+        "stock_item_transaction_id bigint, stock_item_id bigint, transaction_type string, customer_id bigint, "
+        "invoice_id bigint, supplier_id bigint, purchase_order_id bigint, transaction_occurred_when timestamp_ntz, "
+        "quantity decimal(18,3)"
+    ),
     "item_feeds": (
         "feed_id bigint, supplier_id int, feed_kind string, received_at timestamp_ntz, "
         "file_name string, xml_text string"

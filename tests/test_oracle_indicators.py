@@ -20,6 +20,7 @@ CASES = [
     (ind.indicator_point_lookup, ind.INDICATOR_POINT_LOOKUP_SQL),
     (ind.indicator_missing_lines, ind.INDICATOR_MISSING_LINES_SQL),
     (ind.indicator_industry_summary, ind.INDICATOR_INDUSTRY_SUMMARY_SQL),
+    (ind.indicator_decline_runs, ind.INDICATOR_DECLINE_RUNS_SQL),
 ]
 
 
