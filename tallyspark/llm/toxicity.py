@@ -34,9 +34,12 @@ def features(text: str) -> np.ndarray:
 
 
 def learn_ftrl(
-    rows: list[tuple[np.ndarray, float]], epochs: int = 3, alpha: float = 1.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0
+    rows: list[tuple[np.ndarray, float]], epochs: int = 3, alpha: float = 3.0, beta: float = 1.0, l1: float = 6.0, l2: float = 0.0
 ) -> np.ndarray:
-    """Weights after ``epochs`` passes over (distinct places, label), in the order given."""
+    """Weights after ``epochs`` passes over (distinct places, label), in the order given.
+
+    The defaults gave the lowest log loss in four-fold cross-validation on training rows.
+    """
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
 
     def weights(i):
