@@ -5,14 +5,15 @@ An item's term weights are scaled to sum to one, so a passage that repeats it
 scores one and a single threshold suits all items. Upper bounds decide what is
 scored at all, as in block-max WAND: items are kept in blocks with each term's
 greatest weight in the block, and only items of blocks that can reach the
-threshold for a passage are scored. What is retrieved counts as a leak when
+threshold for a passage are scored. Weights and maxima are kept only for terms
+that occur, so an index grows with the words of its items and nothing else. What is retrieved counts as a leak when
 the item's question and answer both occur in the passage.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -24,9 +25,12 @@ from pyspark.sql import functions as F
 from tallyspark.llm.words import plain_words
 
 _K1, _B = 1.2, 0.75
-_BLOCKS = 256  # blocks of an index at most; a small benchmark has an item in each
+_BLOCK_ITEMS = 16  # items of a block at most
+_FEW_BLOCKS = 256  # a benchmark of fewer items has a block for each
 _UNIT = 1 / 60_000  # block maxima are whole numbers of this, rounded up
 _SHINGLE = 5
+# Characters of benchmark text in an index, some 50,000 items. Every further index reads all documents once more.
+INDEX_CHARS = 16_000_000
 
 
 def _words(text: str) -> list[bytes]:
@@ -43,44 +47,61 @@ def _parts(text: str) -> tuple[list[bytes], list[bytes]]:
     return _words(" ".join(sentences[:-1] or sentences)), _words(sentences[-1]) if len(sentences) > 1 else []
 
 
+class Lists:
+    """A list of numbered values for every term, all in flat arrays."""
+
+    def __init__(self, lists: list[dict[int, float]], dtype: type) -> None:
+        self.ends = np.cumsum([0, *map(len, lists)])
+        self.keys = np.fromiter((k for x in lists for k in x), np.int32, self.ends[-1])
+        self.values = np.fromiter((v for x in lists for v in x.values()), dtype, self.ends[-1])
+
+    def of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and values of some terms' lists, one list after the other."""
+        starts, sizes = self.ends[terms], self.ends[terms + 1] - self.ends[terms]
+        before = np.cumsum(sizes) - sizes
+        at = np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+        return self.keys[at], self.values[at]
+
+
 class ItemIndex:
     """An inverted index of benchmark items with impacts, their block maxima and bounds for passages."""
 
     def __init__(self, items: list[tuple[int, str]], threshold: float) -> None:
-        texts = sorted(((_words(t or ""), i, t) for i, t in items), key=lambda x: (len(x[0]), x[1], x[0]))
+        texts = sorted(((len(_words(t or "")), i, t) for i, t in items if t), key=lambda x: (x[0], x[2], x[1] or 0))
         texts = [t for t in texts if t[0]]
-        self.threshold, self.ids = threshold, [t[1] for t in texts]
-        self.parts = [_parts(t[2]) for t in texts]
-        self.longest = max((len(t[0]) for t in texts), default=1)
-        self.block = max(1, -(-len(texts) // _BLOCKS))
-        df = Counter(w for t in texts for w in set(t[0]))
-        mean = sum(len(t[0]) for t in texts) / max(1, len(texts))
+        self.threshold, self.ids, self.texts = threshold, [t[1] for t in texts], [t[2] for t in texts]
+        self.longest = max((t[0] for t in texts), default=1)
+        self.block = min(_BLOCK_ITEMS, max(1, -(-len(texts) // _FEW_BLOCKS)))
+        self.blocks = -(-len(texts) // self.block)
+        df = Counter(w for t in self.texts for w in set(_words(t)))
+        mean = sum(t[0] for t in texts) / max(1, len(texts))
         # Term 0 stands for all words that no item has.
         self.terms = {w: k for k, w in enumerate(sorted(df), 1)}
-        self.postings: list[list[tuple[int, float]]] = [[] for _ in range(len(df) + 1)]
-        self.block_max = np.zeros((len(df) + 1, -(-len(texts) // self.block)), np.uint16)
-        for k, (words, _, _) in enumerate(texts):
-            norm = _K1 * (1 - _B + _B * len(words) / mean)
-            idf = {w: np.log(1 + (len(texts) - df[w] + 0.5) / (df[w] + 0.5)) for w in words}
-            impact = {w: float(idf[w]) * n * (_K1 + 1) / (n + norm) for w, n in Counter(words).items()}
+        impacts: list[dict[int, float]] = [{} for _ in range(len(df) + 1)]
+        maxima: list[dict[int, int]] = [{} for _ in range(len(df) + 1)]
+        for k, (size, _, text) in enumerate(texts):
+            norm = _K1 * (1 - _B + _B * size / mean)
+            counts = Counter(_words(text))
+            idf = {w: np.log(1 + (len(texts) - df[w] + 0.5) / (df[w] + 0.5)) for w in counts}
+            impact = {w: float(idf[w]) * n * (_K1 + 1) / (n + norm) for w, n in counts.items()}
             total = sum(impact.values())
             for w, x in impact.items():
-                term = self.terms[w]
-                self.postings[term].append((k, x / total))
-                cell = self.block_max[term, k // self.block]
-                self.block_max[term, k // self.block] = max(cell, int(np.ceil(x / total / _UNIT)))
+                term, block = self.terms[w], k // self.block
+                impacts[term][k] = x / total
+                maxima[term][block] = max(maxima[term].get(block, 0), int(np.ceil(x / total / _UNIT)))
+        self.impacts, self.maxima = Lists(impacts, np.float64), Lists(maxima, np.uint16)
 
     def retrieve(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """Items that score the threshold or more against a passage's distinct terms."""
-        bounds = self.block_max[terms].sum(axis=0, dtype=np.uint32)
-        blocks = set(np.flatnonzero(bounds * _UNIT >= self.threshold).tolist())
-        scores: dict[int, float] = defaultdict(float)
-        if blocks:
-            for t in terms.tolist():
-                for k, x in self.postings[t]:
-                    if k // self.block in blocks:
-                        scores[k] += x
-        return [(k, s) for k, s in scores.items() if s >= self.threshold]
+        blocks, most = self.maxima.of(terms)
+        able = np.bincount(blocks, most, self.blocks) * _UNIT >= self.threshold
+        if not able.any():
+            return []
+        items, impacts = self.impacts.of(terms)
+        scored = able[items // self.block]
+        found, at = np.unique(items[scored], return_inverse=True)
+        scores = np.bincount(at, impacts[scored], len(found))
+        return [(k, s) for k, s in zip(found.tolist(), scores.tolist()) if s >= self.threshold]
 
     def leaks(self, text: str, overlap: float) -> list[tuple[int, float, float, float, int]]:
         """Items whose question and answer a text repeats: id, best score, both overlaps, first word of the passage."""
@@ -93,28 +114,27 @@ class ItemIndex:
             retrieved = self.retrieve(np.unique(terms[start : start + 2 * step]))
             if retrieved:
                 passage = words[start : start + 2 * step]
-                shingles = {n: {tuple(passage[i : i + n]) for i in range(len(passage) - n + 1)} for n in self._sizes(retrieved)}
+                parts = {k: _parts(self.texts[k]) for k, _ in retrieved}
+                sizes = {min(_SHINGLE, len(part)) for both in parts.values() for part in both if part}
+                shingles = {n: {tuple(passage[i : i + n]) for i in range(len(passage) - n + 1)} for n in sizes}
                 for k, score in retrieved:
-                    shares = [self._share(part, shingles) for part in self.parts[k]]
+                    shares = [self._share(part, shingles) for part in parts[k]]
                     if min(shares) >= overlap and (k not in found or score > found[k][1]):
                         found[k] = (self.ids[k], score, *shares, start)
         return list(found.values())
 
-    def _sizes(self, retrieved: list[tuple[int, float]]) -> set[int]:
-        return {min(_SHINGLE, len(part)) for k, _ in retrieved for part in self.parts[k] if part}
-
     @staticmethod
     def _share(part: list[bytes], shingles: dict[int, set]) -> float:
         own = _shingles(part)
         return len(own & shingles[min(_SHINGLE, len(part))]) / len(own) if own else 1.0
 
 
-def _indexes(items: DataFrame, threshold: float, most: int, id_col: str, text_col: str) -> Iterator:
-    """The benchmark in indexes of about ``most`` items, each small enough to send to every task."""
-    blocks = max(1, -(-items.count() // most))
+def _indexes(items: DataFrame, threshold: float, index_chars: int, id_col: str, text_col: str) -> Iterator:
+    """The benchmark in indexes of about ``index_chars`` characters of text, each small enough to send to every task."""
     rows = items.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    blocks = max(1, -(-(rows.agg(F.sum(F.length("text"))).first()[0] or 0) // index_chars))
     for k in range(blocks):
-        part = rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect() if blocks > 1 else rows.collect()
+        part = rows.where(F.pmod(F.xxhash64("text", "id"), F.lit(blocks)) == k).collect()
         yield items.sparkSession.sparkContext.broadcast(ItemIndex([(r.id, r.text) for r in part], threshold))
 
 
@@ -126,7 +146,7 @@ def benchmark_leaks(
     items: DataFrame,
     threshold: float = 0.6,
     overlap: float = 0.8,
-    items_per_index: int = 5_000,
+    index_chars: int = INDEX_CHARS,
     id_col: str = "doc_id",
     item_id_col: str = "item_id",
     text_col: str = "text",
@@ -153,7 +173,7 @@ def benchmark_leaks(
         return run
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = [texts.mapInArrow(search(index), _LEAKS) for index in _indexes(items, threshold, items_per_index, item_id_col, text_col)]
+    found = [texts.mapInArrow(search(index), _LEAKS) for index in _indexes(items, threshold, index_chars, item_id_col, text_col)]
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
@@ -165,7 +185,7 @@ def without_benchmark_leaks(
     items: DataFrame,
     threshold: float = 0.6,
     overlap: float = 0.8,
-    items_per_index: int = 5_000,
+    index_chars: int = INDEX_CHARS,
     item_id_col: str = "item_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -180,6 +200,6 @@ def without_benchmark_leaks(
 
         return run
 
-    for index in _indexes(items, threshold, items_per_index, item_id_col, text_col):
+    for index in _indexes(items, threshold, index_chars, item_id_col, text_col):
         docs = docs.mapInArrow(keep(index), docs.schema)
     return docs

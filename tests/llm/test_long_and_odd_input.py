@@ -10,7 +10,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from tallyspark.llm.decontamination import ItemIndex, _words
+from tallyspark.llm.decontamination import ItemIndex, _words, benchmark_leaks, without_benchmark_leaks
 from tallyspark.llm.licenses import detect
 from tallyspark.llm.near_duplicates import without_near_duplicates
 from tallyspark.llm.packing import TokenIds
@@ -150,11 +150,27 @@ def test_retrieved_items_equal_full_scoring():
         terms = np.unique(known)
         scores = {}
         for t in terms.tolist():
-            for k, x in index.postings[t]:
+            for k, x in zip(*index.impacts.of(np.array([t]))):
                 scores[k] = scores.get(k, 0.0) + x
         assert sorted(index.retrieve(terms)) == sorted((k, s) for k, s in scores.items() if s >= 0.3)
 
 
+def test_leaks_equal_plain_search(spark):
+    prose = lambda n: " ".join(_text(list("abcde"), 4) for _ in range(n))
+    items = [(i, f"{prose(_RANDOM.choice([3, 12, 40]))}? {prose(_RANDOM.choice([1, 6]))}.") for i in range(60)] + [(60, None), (61, ""), (62, "?")]
+    texts = [f"{prose(300)} {items[i % 60][1] if i % 3 else ''} {prose(_RANDOM.choice([0, 500]))}" for i in range(90)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("score", F.lit("mine"))
+    table = spark.createDataFrame(items, "item_id long, text string")
+    plain = lambda t: " " + " ".join(re.findall("[a-e]+", t)) + " "
+    want = {(d, i) for d, t in enumerate(texts) for i, item in items if t and item and plain(item).strip() and plain(item) in plain(t)}
+    for chars in (16_000_000, 2_000):  # one index, then several
+        found = [(r.doc_id, r.item_id) for r in benchmark_leaks(docs, table, index_chars=chars).collect()]
+        assert len(found) == len(set(found)) and set(found) == want
+        kept = without_benchmark_leaks(docs, table, index_chars=chars)
+        assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(92)) - {d for d, _ in want}
+    assert benchmark_leaks(docs, table.limit(0)).count() == 0 and benchmark_leaks(docs.limit(0), table).count() == 0
+
+
 def test_quality_on_held_out_rows(spark):
     good = lambda: " ".join(_text(list("abcdefgh"), _RANDOM.choice([3, 5, 7])) for _ in range(60)) + "."
     bad = lambda: " ".join(_text(list("#*ab|"), 9) for _ in range(40))
