@@ -117,7 +117,8 @@ def without_repeated_spans(docs: DataFrame, min_words: int = 20, id_col: str = "
     """
     docs = docs.drop("removed_sentences")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = rows.mapInArrow(_span_rows(min_words), "hash long, id long, at long, last int")
+    # Kept, as they are read twice: to count hashes and to find their places.
+    found = stored(rows.mapInArrow(_span_rows(min_words), "hash long, id long, at long, last int"), "spans")
     place = F.struct("id", "at")
     # Only hashes that occur again go on; counting them ships one row per hash and task.
     repeated = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("_end")).where("first != _end")
