@@ -121,7 +121,9 @@ def without_repeated_spans(docs: DataFrame, min_words: int = 20, id_col: str = "
     place = F.struct("id", "at")
     # Only hashes that occur again go on; counting them ships one row per hash and task.
     repeated = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("_end")).where("first != _end")
-    later = found.join(repeated.drop("_end"), "hash").where(~place.eqNullSafe(F.col("first")))
+    # Stored, so that the join has a shuffle of its own, in which Spark can split the rows of a very common passage.
+    repeated = stored(repeated.drop("_end"), "repeated_hashes")
+    later = found.join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
     marks = stored(later.select("id", "at", "last"), "repeated_spans").groupBy("id").agg(F.collect_set(F.struct("at", "last")).alias("marks"))
     same = free_name(docs, "same_id")
     marks = marks.select(F.col("id").alias(same), F.col("marks").alias(free_name(docs, "marks")))
