@@ -47,29 +47,41 @@ WHERE s.backorder_order_id IS NOT NULL
 """
 
 
+_LINES_IN_TASK = 500_000
+_LINE_COLUMNS = {"order_id": "order_id", "stock_item_id": "stock_item_id", "quantity": "ordered", "picked_quantity": "picked"}
+
+
 def order_billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order and item, the picked, billed and issued quantities wherever they are not all equal.
 
     Billed lines and stock movements are summed per invoice and item first, so
     they meet the invoices in one join. Those without an order don't count.
+    Only stock movements have fractions: the other quantities are whole numbers,
+    and each side carries its own, so that a task holds few bytes per item.
     """
 
-    def side(df: DataFrame, key: str, **amounts: str) -> DataFrame:
-        columns = ("ordered", "picked", "invoiced", "issued")
-        return df.select(key, "stock_item_id", *[F.expr(amounts.get(c, "0")).cast("decimal(28,3)").alias(c) for c in columns])
+    def summed(df: DataFrame, key: str, *columns: str) -> DataFrame:
+        return df.groupBy(key, "stock_item_id").agg(*[F.sum(c).alias(c) for c in columns])
 
-    def summed(df: DataFrame, key: str) -> DataFrame:
-        sums = [F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,3)").alias(c) for c in ("ordered", "picked", "invoiced", "issued")]
-        return df.groupBy(key, "stock_item_id").agg(*sums)
-
-    billed = side(read_table(spark, data_dir, "invoice_lines"), "invoice_id", invoiced="quantity")
+    billed = read_table(spark, data_dir, "invoice_lines").select("invoice_id", "stock_item_id", F.col("quantity").alias("invoiced"))
     moves = read_table(spark, data_dir, "stock_item_transactions").where("invoice_id is not null")
-    by_invoice = summed(billed.unionByName(side(moves, "invoice_id", issued="-quantity")), "invoice_id")
+    moves = moves.select("invoice_id", "stock_item_id", (-F.col("quantity")).alias("issued"))
+    by_invoice = summed(billed.unionByName(moves, allowMissingColumns=True), "invoice_id", "invoiced", "issued")
     invoices = read_table(spark, data_dir, "invoices").where("order_id is not null").select("invoice_id", "order_id")
-    lines = side(order_lines_once(spark, data_dir), "order_id", ordered="quantity", picked="picked_quantity")
-    every = summed(lines.unionByName(by_invoice.join(invoices, "invoice_id").drop("invoice_id")), "order_id")
+    # Copies of a line are equal, so the largest value of each column is the line's.
+    delivered = read_table(spark, data_dir, "order_lines")
+    lines = (
+        delivered.groupBy("order_line_id")
+        .agg(*[F.max(c).alias(name) for c, name in _LINE_COLUMNS.items()])
+        .drop("order_line_id")
+    )
+    sides = lines.unionByName(by_invoice.join(invoices, "invoice_id").drop("invoice_id"), allowMissingColumns=True)
+    # More lines make more tasks, not larger ones.
+    dealt = sides.repartition(1 + delivered.count() // _LINES_IN_TASK, "order_id", "stock_item_id")
+    amounts = ["ordered", "picked", "invoiced", "issued"]
+    every = summed(dealt, "order_id", *amounts).na.fill(0, amounts)
     out = every.where("picked <> invoiced or picked <> issued").withColumnsRenamed(
-        {c: f"{c}_quantity" for c in ("ordered", "picked", "invoiced", "issued")}
+        {c: f"{c}_quantity" for c in amounts}
     )
     return conform(
         out,

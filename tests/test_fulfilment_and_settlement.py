@@ -29,6 +29,24 @@ def test_matches_sql(spark, data_root, folder, job, sql):
     assert assert_same_rows(job(spark, data_dir), duck(data_dir), sql) > 0
 
 
+def test_more_order_lines_make_more_tasks_not_larger_ones(spark, tmp_path):
+    n = 1_100_000
+    spark.range(n).selectExpr(
+        "id as order_line_id", "id as order_id", "7L as stock_item_id", "2 as quantity", "if(id < 2, 1, 0) as picked_quantity"
+    ).write.parquet(f"{tmp_path}/order_lines.parquet")
+    rows = {"invoices": [(1, 0), (2, 5)], "invoice_lines": [(1, 7, 1)], "stock_item_transactions": [(1, 7, Decimal("-1.000")), (2, 7, Decimal("-0.500"))]}
+    columns = {
+        "invoices": "invoice_id long, order_id long",
+        "invoice_lines": "invoice_id long, stock_item_id long, quantity int",
+        "stock_item_transactions": "invoice_id long, stock_item_id long, quantity decimal(18,3)",
+    }
+    for name, made in rows.items():
+        spark.createDataFrame(made, columns[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = fulfilment.order_billing_reconciliation(spark, str(tmp_path))
+    assert {tuple(r) for r in got.collect()} == {(1, 7, 2, 1, 0, Decimal("0.000")), (5, 7, 2, 0, 0, Decimal("0.500"))}
+    assert got.rdd.getNumPartitions() == 3
+
+
 def test_links_of_every_length_and_circles(spark):
     chain = [(i, i + 1) for i in range(1, 38)]  # ends at 38, which has no link
     fan = [(100 + i, 30) for i in range(20)]
