@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,15 @@ class TokenIds(dict):
 
         super().__init__()
         self._encoder = Tokenizer.from_file(path)
+        self._model = self._encoder.model if self._keeps_letters() else None
+
+    def _keeps_letters(self) -> bool:
+        """Whether a word of the letters a-z reaches the tokenizer's model as it is, in one part."""
+        before, split = self._encoder.normalizer, self._encoder.pre_tokenizer
+        same = before is None or before.normalize_str(ascii_lowercase) == ascii_lowercase
+        whole = split is not None and [part for part, _ in split.pre_tokenize_str(ascii_lowercase)] == [ascii_lowercase]
+        names = [token.content for token in self._encoder.get_added_tokens_decoder().values()]
+        return same and whole and self._encoder.post_processor is None and not any(name.isalpha() for name in names)
 
     def _ids(self, piece: str) -> bytes:
         if piece not in self:
@@ -53,7 +63,13 @@ class TokenIds(dict):
         return self[piece]
 
     def _learn_words(self, words: list[str]) -> None:
-        """Encode words of letters only in one call: each is one word of the joined text."""
+        """Encode words of letters only: those of a-z by the model alone, others in one call, each one word of the joined text."""
+        if self._model is not None:
+            tokenize = self._model.tokenize
+            for word in words:
+                if word.isascii() and word.islower():
+                    self[word] = b"".join([token.id.to_bytes(4, "little") for token in tokenize(word)])
+            words = [word for word in words if word not in self]
         if not words:
             return
         found = self._encoder.encode(" ".join(words), add_special_tokens=False)
