@@ -14,15 +14,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.llm import components
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.decontamination import benchmark_leaks, without_benchmark_leaks
 from tallyspark.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from tallyspark.llm.licenses import detect
 from tallyspark.llm.near_duplicates import near_duplicates
-from tallyspark.llm.packing import assemble_sequences, pack_documents
+from tallyspark.llm.packing import TokenIds, assemble_sequences, pack_documents
 from tallyspark.llm.personal_data import fit_candidates, personal_data
 from tallyspark.llm.quality import MEASURES, fit_additive
 from tallyspark.llm.repeated_spans import _BETWEEN, spans, without_repeated_spans
+from tallyspark.llm.stored import stored
 from tallyspark.llm.toxicity import fit_toxicity, score_toxicity
 from tallyspark.llm.url_filter import judge_urls
 
@@ -97,6 +99,26 @@ def test_components_of_a_long_path(spark):
     assert found == {i: 0 for i in range(1, 60)} | {90: 80}
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_components_end_as_soon_as_all_are_stars(spark, monkeypatch, few):
+    written = []
+    monkeypatch.setattr(components, "_FEW", few)
+    monkeypatch.setattr(components, "stored", lambda df, job: written.append(job) or stored(df, job))
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 2), (8, 9), (9, None)], "a long, b long")
+    assert {tuple(r) for r in connected_components(edges, "a", "b").collect()} == {(2, 1), (3, 1), (9, 8)}
+    assert len(written) == 2  # the edges and one round
+
+
+def test_plain_words_need_only_the_tokenizers_model():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known = TokenIds(path)
+    text = "Plain words qzxvkj twice twice"
+    want = np.array(known._encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    known.of([""])
+    known._encoder = None
+    assert known.of([text]) == [want]
+
+
 def test_packing_keeps_every_token(docs):
     from tokenizers import Tokenizer
 
