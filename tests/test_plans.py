@@ -128,3 +128,21 @@ def test_lead_lag_joins_each_neighbour_once(spark, data_root):
 def test_pivot_refuses_more_columns_than_stated(spark, data_root):
     with pytest.raises(ValueError, match="more than 3 customers"):
         reshape.pivot_dynamic(spark, os.path.join(data_root, "sf0.001"), max_columns=3)
+
+
+def test_pivot_has_a_column_for_each_of_very_many_customers(spark, tmp_path):
+    n = 50_001
+    spark.range(1, n + 1).selectExpr("id AS customer_id", "'Shop' AS customer_name").write.parquet(str(tmp_path / "trade_customers.parquet"))
+    spark.sql(
+        f"SELECT * FROM VALUES (1L, DATE'2024-01-05'), ({n}L, DATE'2024-01-06'), ({n}L, DATE'2024-01-31'), ({n}L, DATE'2024-02-01'),"
+        f" ({n + 1}L, DATE'2024-03-01'), (NULL, DATE'2024-04-01') AS t(customer_id, invoice_date)"
+    ).write.parquet(str(tmp_path / "invoices.parquet"))
+    wide = reshape.pivot_dynamic(spark, str(tmp_path))
+    assert wide.columns == ["month_label", *(f"Shop #{i}" for i in range(1, n + 1))]
+    rows = wide.select("month_label", "`Shop #1`", "`Shop #2`", f"`Shop #{n}`").collect()
+    assert sorted(map(tuple, rows)) == [
+        ("01.01.2024", 1, None, 2),
+        ("01.02.2024", None, None, 1),
+        ("01.03.2024", None, None, None),
+        ("01.04.2024", None, None, None),
+    ]
