@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.functions.semistructured import json_doc, json_text_array
-from tallyspark.functions.text import name_key
+from tallyspark.functions.text import contains_ci, fold_case, name_key, starts_with_ci
 from tallyspark.plans import scalars
 from tallyspark.sources.delimited import export_delimited, import_delimited
 from tallyspark.streaming.report_service import report_request_service
@@ -45,6 +45,18 @@ def test_names_fold_case_as_unicode_does(spark):
     assert [r.k for r in rows] == [None if n is None else n.rstrip().casefold() for n in names]
 
 
+def test_every_character_that_folds_further_than_lower_case_is_folded(spark):
+    further = [c for c in map(chr, range(0xFFFF)) if c.lower() == c != c.casefold()]
+    texts = [*further, *[f"Aé{c}Z{c}" for c in further], "".join(further), "É", "plain TEXT", " ", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", fold_case(F.col("t")).alias("k")).collect()
+    assert [r.k for r in rows] == [None if t is None else t.casefold() for t in texts]
+
+
+def test_folding_case_needs_no_regular_expression(spark):
+    df = spark.createDataFrame([("Mug",)], "t string").where(contains_ci(F.col("t"), "mug") | starts_with_ci(F.col("t"), "retro"))
+    assert "rlike" not in df._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 @pytest.mark.parametrize("sep", [",", "@@#@@"])
 def test_delimited_values_come_back(spark, tmp_path, sep):
     values = ["a@", "a@@", "#@@b", "", None, ' "q", ', "two\nlines", sep]
