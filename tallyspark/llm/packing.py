@@ -22,7 +22,7 @@ from tallyspark.llm.stored import stored
 
 # About 200 MB in each Python worker.
 _CACHED_PIECES = 900_000
-# Texts encoded together.
+# Texts encoded before the number of pieces in memory is looked at again.
 _TEXTS = 200
 _PUNCTUATION = '.,;:!?"*$%&#|()[]{}=+<>/\\'
 
@@ -57,45 +57,23 @@ class TokenIds(dict):
         names = [token.content for token in self._encoder.get_added_tokens_decoder().values()]
         return same and whole and self._encoder.post_processor is None and not any(name.isalpha() for name in names)
 
-    def _ids(self, piece: str) -> bytes:
-        if piece not in self:
-            self[piece] = np.array(self._encoder.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        return self[piece]
-
-    def _learn_words(self, words: list[str]) -> None:
-        """Encode words of letters only: those of a-z by the model alone, others in one call, each one word of the joined text."""
-        if self._model is not None:
-            tokenize = self._model.tokenize
-            for word in words:
-                if word.isascii() and word.islower():
-                    self[word] = b"".join([token.id.to_bytes(4, "little") for token in tokenize(word)])
-            words = [word for word in words if word not in self]
-        if not words:
-            return
-        found = self._encoder.encode(" ".join(words), add_special_tokens=False)
-        owner = np.array(found.word_ids)
-        if len(owner) == 0 or owner[-1] != len(words) - 1:
-            return  # not split as expected: each is then encoded by itself
-        raw = np.array(found.ids, "<u4").tobytes()
-        ends = (np.searchsorted(owner, np.arange(len(words)), "right") * 4).tolist()
-        self.update(zip(words, (raw[a:b] for a, b in zip([0, *ends], ends))))
-
-    def _learn(self, pieces: list[str]) -> None:
+    def __missing__(self, piece: str) -> bytes:
+        """Encode a piece not met before: a word of the letters a-z by the model alone, all else by the whole tokenizer."""
         # Letters and a run of punctuation after them are always separate tokens, but for those of special tokens' names.
-        cores = {piece: "" if "<|" in piece else piece.rstrip(_PUNCTUATION) for piece in pieces}
-        self._learn_words([w for w in set(cores.values()) if w not in self and w.isalpha()])
-        for piece, core in cores.items():
-            if core[-1:].isalpha():
-                self[piece] = self._ids(core) + self._ids(piece[len(core) :])
-            else:
-                self._ids(piece)
+        core = piece if "<|" in piece else piece.rstrip(_PUNCTUATION)
+        if core != piece and core[-1:].isalpha():
+            ids = self[core] + self[piece[len(core) :]]
+        elif self._model is not None and piece.isascii() and piece.isalpha() and piece.islower():
+            ids = b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(piece)])
+        else:
+            ids = np.array(self._encoder.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        self[piece] = ids
+        return ids
 
     def of(self, texts: list[str]) -> list[bytes]:
         if len(self) > _CACHED_PIECES:
             self.clear()
-        pieces = [_pieces(text) for text in texts]
-        self._learn([p for p in set().union(*pieces) if p not in self])
-        return [b"".join(map(self.__getitem__, p)) for p in pieces]
+        return [b"".join(map(self.__getitem__, _pieces(text))) for text in texts]
 
 
 @cache

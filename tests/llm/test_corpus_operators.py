@@ -119,6 +119,12 @@ def test_plain_words_need_only_the_tokenizers_model():
     assert known.of([text]) == [want]
 
 
+def test_a_piece_not_met_before_is_encoded_when_looked_up():
+    known = TokenIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for piece in ["plain", "word,", 'été."', "naïve", "don't", "a.b.", "...", "x1", "x1!", "ABC", "<|endoftext|>", "end<|endoftext|>.", ""]:
+        assert np.frombuffer(known[piece], "<u4").tolist() == known._encoder.encode(piece, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token(docs):
     from tokenizers import Tokenizer
 
