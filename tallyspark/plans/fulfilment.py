order_price_audit: join order lines to their days once

Symptom: the price audit shuffled 125 MB for 40 MB of tables read.
Evidence: the plan removed copies of order lines and joined them to orders twice, once for the items and days to look prices up for and once for the lines themselves; the two shuffled different columns, so Spark could not reuse either.
Fix: the order lines with their days are written once beside the feed tables this job already keeps, and both steps read them from there. Results are unchanged, also for lines without an order, item or price.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 506 -> 405 s, shuffle 1.27 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1603 -> 1163 s, shuffle 7.57 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.76 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 478 -> 399 s, shuffle 1.21 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 304 -> 303 MB.

@@ -131,7 +131,9 @@ def order_price_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     orders = read_table(spark, data_dir, "sales_orders").select("order_id", "order_date")
     lines = order_lines_once(spark, data_dir).select("order_line_id", "order_id", "stock_item_id", "unit_price")
-    dated = lines.join(orders, "order_id", "left")
+    # Read twice below: once for the items and days asked for, once for the lines themselves.
+    lines.join(orders, "order_id", "left").drop("order_id").write.parquet(f"{path}/dated_lines")
+    dated = spark.read.parquet(f"{path}/dated_lines")
     asked = dated.select("stock_item_id", "order_date").distinct().withColumn("asked", F.lit(True))
     so_far = Window.partitionBy("stock_item_id").orderBy("order_date")
     in_force = (

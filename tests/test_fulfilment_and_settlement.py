@@ -122,6 +122,23 @@ def test_price_in_force_matches_a_search_line_by_line(spark, data_root, folder):
     assert any(r.price_in_force is not None for r in rows)
 
 
+def test_price_audit_sorts_out_copies_and_order_days_once(spark, data_root):
+    df = fulfilment.order_price_audit(spark, os.path.join(data_root, "sf0.001"))
+    assert not [f for f in df.inputFiles() if "/order_lines.parquet" in f or "/sales_orders.parquet" in f]
+
+
+def test_price_audit_keeps_lines_without_order_item_or_price(spark, data_root, tmp_path):
+    for name in ("item_feeds", "stock_items", "sales_orders"):
+        read_table(spark, os.path.join(data_root, "sf0.001"), name).write.parquet(f"{tmp_path}/{name}.parquet")
+    known = read_table(spark, str(tmp_path), "sales_orders").first().order_id
+    made = [(1, None, 1, 5), (2, -1, 1, 5), (3, known, None, 5), (4, known, -1, None), (4, known, -1, None), (None, None, None, None)]
+    lines = spark.createDataFrame(made, "order_line_id long, order_id long, stock_item_id long, unit_price int")
+    lines.withColumn("unit_price", lines.unit_price.cast("decimal(18,2)")).write.parquet(f"{tmp_path}/order_lines.parquet")
+    rows = fulfilment.order_price_audit(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in rows} == {(i, p, None, None, None) for i, p in [(1, 5), (2, 5), (3, 5), (4, None), (None, None)]}
+    assert len(rows) == 5
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     for name in ("sales_orders", "order_lines", "invoices", "invoice_lines", "stock_item_transactions", "customer_transactions"):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
