@@ -90,13 +90,20 @@ def _tokenized(path: str, end_id: int):
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             ids = [x + end for i in range(0, len(texts), _TEXTS) for x in encoder.of(texts[i : i + _TEXTS])]
+            lengths = [len(x) // 4 for x in ids]
             starts = []
-            for x in ids:
+            for length in lengths:
                 starts.append(at)
-                at += len(x) // 4
+                at += length
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())],
-                names=["doc_id", "part", "part_start", "ids"],
+                [
+                    batch.column(0),
+                    pa.array([part] * len(ids), pa.int32()),
+                    pa.array(starts, pa.int64()),
+                    pa.array(lengths, pa.int64()),
+                    pa.array(ids, pa.binary()),
+                ],
+                names=["doc_id", "part", "part_start", "doc_tokens", "ids"],
             )
 
     return run
@@ -120,11 +127,11 @@ def pack_documents(
     """
     tokens = stored(
         docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-            _tokenized(tokenizer_path, end_id), "doc_id long, part int, part_start long, ids binary"
+            _tokenized(tokenizer_path, end_id), "doc_id long, part int, part_start long, doc_tokens long, ids binary"
         ),
         "packing",
-    ).withColumn("doc_tokens", F.expr("octet_length(ids) div 4"))
-    # One row per partition: a prefix sum over these totals needs no document rows.
+    )
+    # One row per partition: a prefix sum over these totals needs no document rows, and summing them up reads no ids.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))

@@ -125,6 +125,12 @@ def test_a_piece_not_met_before_is_encoded_when_looked_up():
         assert np.frombuffer(known[piece], "<u4").tolist() == known._encoder.encode(piece, add_special_tokens=False).ids
 
 
+def test_counting_tokens_reads_no_ids(docs):
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), length=256)
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema") == 2 and "ReadSchema: struct<part:int,doc_tokens:bigint>" in plan
+
+
 def test_packing_keeps_every_token(docs):
     from tokenizers import Tokenizer
 
